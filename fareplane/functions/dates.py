@@ -23,7 +23,7 @@ ISO_PREFIX = r"^\d{4}-\d{2}-\d{2}"
 
 
 def _iso(text: Column) -> Column:
-    return F.try_to_date(F.substring(text, 1, 10), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
 
 
 def lenient_date(c: Column | str) -> Column:
@@ -31,8 +31,8 @@ def lenient_date(c: Column | str) -> Column:
     s = strip_space(as_col(c))
     return (
         F.when(s.rlike(ISO_DATE) | s.rlike(ISO_DATE_TIME), _iso(s))
-        .when(s.rlike(COMPACT_DATE), F.try_to_date(s, F.lit("yyyyMMdd")))
-        .when(s.rlike(US_DATE), F.try_to_date(s, F.lit("M/d/yyyy")))
+        .when(s.rlike(COMPACT_DATE), F.try_to_date(s, "yyyyMMdd"))
+        .when(s.rlike(US_DATE), F.try_to_date(s, "M/d/yyyy"))
     )
 
 
@@ -52,7 +52,7 @@ def written_date(c: Column | str) -> Column:
     s = strip_space(as_col(c))
     return (
         F.when(s.rlike(COMPACT_DATE) | s.rlike(COMPACT_DATE_TIME),
-               F.try_to_date(F.substring(s, 1, 8), F.lit("yyyyMMdd")))
+               F.try_to_date(F.substring(s, 1, 8), "yyyyMMdd"))
         .when(s.rlike(ISO_PREFIX), _iso(s))
     )
 

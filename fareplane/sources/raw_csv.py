@@ -1,0 +1,93 @@
+"""Typed loads of collector CSV files into the landing schema.
+
+Both loads bind the nine collector columns by position and refuse the whole
+load when any value does not fit, after one aggregation that counts the bad
+values per column; nothing is returned for a refused load.
+
+* ``strict``: ISO dates, a decimal price fitting (10, 2), an ISO timestamp,
+  whole-number integers and codes of at most eight characters.  Empty
+  fields are null (empty text for ``gate``).
+* ``tolerant``: blank text is null, dates may be ISO, ISO date-time (written
+  date), ``YYYYMMDD`` or ``MM/DD/YYYY``, and invalid UTF-8 bytes read as
+  ``?``; anything that still does not fit refuses the load.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from fareplane.contract import COLLECTOR_CSV_COLUMNS, MAX_CODE_LENGTH, PRICE_LIMIT
+from fareplane.functions.dates import iso_date, iso_instant, lenient_date
+from fareplane.functions.numbers import PLAIN_NUMBER
+from fareplane.functions.text import strip_space
+
+_INT = r"^[+-]?\d+$"
+
+
+class LoadRejected(ValueError):
+    """A typed load refused its input; nothing was loaded."""
+
+
+def _text_schema() -> T.StructType:
+    return T.StructType([T.StructField(c, T.StringType()) for c in COLLECTOR_CSV_COLUMNS])
+
+
+def read_collector_csv(spark: SparkSession, paths) -> DataFrame:
+    """Collector CSV files as nine text columns bound by position (header skipped)."""
+    return (
+        spark.read.schema(_text_schema())
+        .option("header", "true")
+        .option("enforceSchema", "true")
+        .option("escape", '"')
+        .csv(paths)
+    )
+
+
+def _price(s: Column) -> Column:
+    d = s.try_cast("double")
+    fits = s.rlike(PLAIN_NUMBER) & (F.abs(d) < PRICE_LIMIT)
+    return F.when(fits, s.try_cast("decimal(38,18)")).cast("decimal(10,2)")
+
+
+def _typed(df: DataFrame, tolerant: bool) -> tuple[DataFrame, list[Column], DataFrame]:
+    def txt(c: str) -> Column:
+        col = F.col(c)
+        if tolerant:
+            col = F.translate(col, "\ufffd", "?")
+            col = F.when(strip_space(col) != "", col)
+        return col
+
+    date = lenient_date if tolerant else (lambda c: iso_date(c))
+    typed = {
+        "snapshot_date": date(txt("snapshot_date")),
+        "origin": F.when(F.length(txt("origin")) <= MAX_CODE_LENGTH, txt("origin")),
+        "dest": F.when(F.length(txt("dest")) <= MAX_CODE_LENGTH, txt("dest")),
+        "depart_date": date(txt("depart_date")),
+        "price_usd": _price(strip_space(txt("price_usd")) if tolerant else txt("price_usd")),
+        "scrape_ts": iso_instant(txt("scrape_ts")),
+        "gate": txt("gate") if tolerant else F.coalesce(F.col("gate"), F.lit("")),
+        "trip_class": F.when(strip_space(txt("trip_class")).rlike(_INT), strip_space(txt("trip_class")).try_cast("int")),
+        "number_of_changes": F.when(
+            strip_space(txt("number_of_changes")).rlike(_INT), strip_space(txt("number_of_changes")).try_cast("int")
+        ),
+    }
+    bad = [F.count_if(txt(c).isNotNull() & typed[c].isNull()).alias(c) for c in COLLECTOR_CSV_COLUMNS]
+    out = df.select(*[typed[c].alias(c) for c in COLLECTOR_CSV_COLUMNS])
+    return out, bad, df
+
+
+def load_typed(df_text: DataFrame, tolerant: bool = False) -> DataFrame:
+    """Type nine text columns or raise ``LoadRejected`` naming the columns with bad values."""
+    out, bad, src = _typed(df_text, tolerant)
+    counts = src.agg(*bad).collect()[0].asDict()
+    wrong = {c: n for c, n in counts.items() if n}
+    if wrong:
+        raise LoadRejected(f"load refused: values that do not fit their column: {wrong}")
+    return out
+
+
+def load_raw_csv(spark: SparkSession, paths, tolerant: bool = False) -> DataFrame:
+    """Load collector CSV files into the typed landing schema, all rows or none."""
+    return load_typed(read_collector_csv(spark, paths), tolerant)
