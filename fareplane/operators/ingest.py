@@ -122,13 +122,18 @@ def collect_quotes(api: DataFrame, days_ahead: int = DEFAULT_DAYS_AHEAD) -> Data
     The scrape time is the reply's, cut to whole seconds; repeated elements
     are kept.
     """
-    chosen = with_parsed_body(choose_replies(api).where(F.col("status") == 200))
+    return quotes_of_replies(choose_replies(api), days_ahead)
+
+
+def quotes_of_replies(chosen: DataFrame, days_ahead: int = DEFAULT_DAYS_AHEAD, keep=()) -> DataFrame:
+    """Bronze quote rows of already chosen replies (only status-200 replies give rows)."""
+    chosen = with_parsed_body(chosen.where(F.col("status") == 200))
     el = F.col("q")
     rows = (
         chosen.where(F.col("data").isNotNull())
-        .select(*ROUTE_DAY, "scrape_ts", F.explode("data").alias("q"))
+        .select(*ROUTE_DAY, *keep, "scrape_ts", F.explode("data").alias("q"))
         .select(
-            "snapshot_date", "origin", "dest",
+            *keep, "snapshot_date", "origin", "dest",
             written_date(J.get_string(el, "$.depart_date")).alias("depart_date"),
             J.get_number(el, "$.value").alias("value_num"),
             J.kind(el, "$.value").alias("value_kind"),
@@ -137,7 +142,7 @@ def collect_quotes(api: DataFrame, days_ahead: int = DEFAULT_DAYS_AHEAD) -> Data
         )
     )
     return horizon_filter(rows, days_ahead).select(
-        "snapshot_date", "origin", "dest", "depart_date",
+        *keep, "snapshot_date", "origin", "dest", "depart_date",
         F.col("value_num").alias("price_usd"),
         "scrape_ts", "gate", "trip_class", "number_of_changes",
     )

@@ -100,7 +100,7 @@ def _lowest_rows(rows: DataFrame, quotas: dict[int, int], label: str) -> Column:
         open_sets = still_open
     for k, (cond, need) in open_sets.items():
         # Rows sharing one full 64-bit hash: break the tie by row id.
-        ids = [r.__rid for r in rows.where(cond).select("__rid").orderBy("__rid").limit(need).collect()]
+        ids = [r["__rid"] for r in rows.where(cond).select("__rid").orderBy("__rid").limit(need).collect()]
         picks.append(cond & F.col("__rid").isin(ids))
     out = F.lit(False)
     for p in picks:
