@@ -26,9 +26,12 @@ def _iso(text: Column) -> Column:
     return F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
 
 
-def lenient_date(c: Column | str) -> Column:
-    """ISO date, ISO date-time (written date), YYYYMMDD or MM/DD/YYYY; else null."""
-    s = strip_space(as_col(c))
+def lenient_date(c: Column | str, stripped: bool = False) -> Column:
+    """ISO date, ISO date-time (written date), YYYYMMDD or MM/DD/YYYY; else null.
+
+    Pass ``stripped=True`` when the text was already stripped of whitespace.
+    """
+    s = as_col(c) if stripped else strip_space(as_col(c))
     return (
         F.when(s.rlike(ISO_DATE) | s.rlike(ISO_DATE_TIME), _iso(s))
         .when(s.rlike(COMPACT_DATE), F.try_to_date(s, "yyyyMMdd"))

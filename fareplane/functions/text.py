@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 from fareplane.contract import NULL_TOKENS
 
-# Leading or trailing whitespace of any kind: Unicode White_Space (tab,
-# no-break space, ideographic space, ...) plus the ASCII separators 0x1C-0x1F,
-# the same set Python's str.strip() removes.
-_EDGE_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
+# The characters Python's str.strip() removes: ASCII controls 0x09-0x0D and
+# 0x1C-0x1F, space, next line, no-break space, Ogham space, the general
+# punctuation spaces 0x2000-0x200A, line and paragraph separators, narrow
+# no-break space, medium mathematical space and ideographic space.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def as_col(c: Column | str) -> Column:
@@ -24,8 +29,8 @@ def null_if_token(c: Column | str, tokens=NULL_TOKENS) -> Column:
 
 
 def strip_space(c: Column | str) -> Column:
-    """Remove leading and trailing whitespace of any Unicode kind."""
-    return F.regexp_replace(as_col(c), _EDGE_SPACE, "")
+    """Remove leading and trailing whitespace of any Unicode kind (no regex)."""
+    return F.btrim(as_col(c), F.lit(WHITESPACE))
 
 
 def blank_to_null(c: Column | str) -> Column:

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from fareplane.contract import REQUIRED_COLUMNS
 from fareplane.functions.dates import iso_instant, lenient_date
 from fareplane.functions.numbers import lenient_double, whole_int
-from fareplane.functions.text import clean_code, null_if_token
+from fareplane.functions.plan import filter_computed
+from fareplane.functions.text import clean_code, null_if_token, strip_space
 
 KEY = REQUIRED_COLUMNS
 SILVER_TEXT_COLUMNS = ("scrape_ts", "gate", "trip_class", "number_of_changes", "airline", "cabin")
@@ -76,14 +77,21 @@ def normalize_codes(df: DataFrame, cols=("origin", "dest")) -> DataFrame:
 
 
 def lenient_casts(df: DataFrame) -> DataFrame:
-    """Dates and the price parsed leniently; unreadable values become null."""
+    """Dates and the price parsed leniently; unreadable values become null.
+
+    The stripped text is computed in its own projection first, so each
+    regular-expression pass runs once per value rather than once per parse
+    branch.
+    """
+    present = [c for c in ("snapshot_date", "depart_date", "price_usd") if c in df.columns]
+    staged = df.withColumns({f"__{c}": strip_space(null_if_token(c)) for c in present})
     casts = {}
     for c in ("snapshot_date", "depart_date"):
-        if c in df.columns:
-            casts[c] = lenient_date(null_if_token(c))
-    if "price_usd" in df.columns:
-        casts["price_usd"] = lenient_double(null_if_token("price_usd"))
-    return df.withColumns(casts)
+        if c in present:
+            casts[c] = lenient_date(f"__{c}", stripped=True)
+    if "price_usd" in present:
+        casts["price_usd"] = lenient_double("__price_usd", stripped=True)
+    return staged.withColumns(casts).drop(*[f"__{c}" for c in present])
 
 
 def reject_reason(df: DataFrame) -> Column:
@@ -102,6 +110,11 @@ def clean_lines(bronze: DataFrame) -> DataFrame:
     return typed.withColumn("reject_reason", reject_reason(typed))
 
 
+def qualifying_lines(bronze: DataFrame) -> DataFrame:
+    """Cleaned lines that qualify for silver, parsed once (see ``computed_once``)."""
+    return filter_computed(clean_lines(bronze), F.col("reject_reason").isNull()).drop("reject_reason")
+
+
 def keep_last(df: DataFrame, key=KEY, order: str = "row_id") -> DataFrame:
     """One row per key: the one greatest in ``order``, plus ``copies`` sharing the key."""
     others = [c for c in df.columns if c not in key and c != order]
@@ -127,7 +140,7 @@ def bronze_to_silver(bronze: DataFrame, load_ts: dt.datetime | None = None, orde
     """
     if load_ts is None:
         load_ts = dt.datetime.now(dt.timezone.utc)
-    kept = clean_lines(bronze).where(F.col("reject_reason").isNull()).drop("reject_reason")
+    kept = qualifying_lines(bronze)
     last = keep_last(kept, KEY, order).drop("copies")
     cols = _silver_order(last)
     return last.select(*cols, F.lit(load_ts).cast("timestamp").alias("load_ts"))
@@ -135,8 +148,8 @@ def bronze_to_silver(bronze: DataFrame, load_ts: dt.datetime | None = None, orde
 
 def keep_last_dedupe(bronze: DataFrame) -> DataFrame:
     """Per fare key, the last landed line's ``row_id`` and the number of lines sharing the key."""
-    kept = clean_lines(bronze).where(F.col("reject_reason").isNull())
-    return keep_last(kept.select(*KEY, "row_id"), KEY, "row_id")
+    kept = qualifying_lines(bronze).select(*KEY, "row_id")
+    return kept.groupBy(*KEY).agg(F.max("row_id").alias("row_id"), F.count(F.lit(1)).alias("copies"))
 
 
 def silver_rejects(bronze: DataFrame, silver: DataFrame) -> DataFrame:
@@ -147,9 +160,11 @@ def silver_rejects(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     unique ``row_id``, so it spreads evenly whatever the key skew.
     """
     lines = clean_lines(bronze).select("row_id", "reject_reason")
-    failed = lines.where(F.col("reject_reason").isNotNull()).select("row_id", F.col("reject_reason").alias("reason"))
+    failed = filter_computed(lines, F.col("reject_reason").isNotNull()).select(
+        "row_id", F.col("reject_reason").alias("reason")
+    )
     superseded = (
-        lines.where(F.col("reject_reason").isNull())
+        filter_computed(lines, F.col("reject_reason").isNull())
         .join(silver.select("row_id"), "row_id", "left_anti")
         .select("row_id", F.lit("superseded").alias("reason"))
     )

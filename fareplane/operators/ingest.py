@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fareplane.contract import DEFAULT_DAYS_AHEAD
 from fareplane.functions import json as J
 from fareplane.functions.dates import iso_date, utc_date, whole_seconds, written_date
+from fareplane.functions.plan import filter_computed
 from fareplane.functions.text import strip_space
 
 ROUTE_DAY = ("origin", "dest", "snapshot_date")
@@ -37,7 +38,7 @@ def flatten_quotes(api: DataFrame) -> DataFrame:
     parsed = with_parsed_body(api.where(F.col("status") == 200))
     el = F.col("q")
     return (
-        parsed.where(F.col("data").isNotNull())
+        filter_computed(parsed, F.col("data").isNotNull())
         .select("response_id", F.posexplode("data").alias("pos", "q"))
         .select(
             "response_id",
@@ -86,7 +87,7 @@ def coerce_optional_fields(api: DataFrame) -> DataFrame:
     """Clean typed trip class, number of changes and gate for every quote element."""
     parsed = with_parsed_body(api.where(F.col("status") == 200))
     return (
-        parsed.where(F.col("data").isNotNull())
+        filter_computed(parsed, F.col("data").isNotNull())
         .select("response_id", F.posexplode("data").alias("pos", "q"))
         .select("response_id", F.col("pos").cast("int").alias("pos"), *optional_fields(F.col("q")))
     )
@@ -130,7 +131,7 @@ def quotes_of_replies(chosen: DataFrame, days_ahead: int = DEFAULT_DAYS_AHEAD, k
     chosen = with_parsed_body(chosen.where(F.col("status") == 200))
     el = F.col("q")
     rows = (
-        chosen.where(F.col("data").isNotNull())
+        filter_computed(chosen, F.col("data").isNotNull())
         .select(*ROUTE_DAY, *keep, "scrape_ts", F.explode("data").alias("q"))
         .select(
             *keep, "snapshot_date", "origin", "dest",

@@ -20,5 +20,13 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """The table ``name``; a scan planned in fewer splits than the cluster has
+    cores is spread round-robin so the CPU-heavy parsing that follows uses
+    every core.  Large tables plan many splits and are read as they are."""
+    df = spark.read.parquet(table_path(tables_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
