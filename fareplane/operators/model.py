@@ -154,20 +154,23 @@ def _newton_sums(rows: DataFrame, cols, label: str, w: np.ndarray) -> dict:
     return rows.agg(*aggs).collect()[0].asDict()
 
 
-def fit_logreg(train: DataFrame, cols=FEATURES, label: str = LABEL, c: float = 1.0, max_iter: int = 1000,
-               tol: float = 1e-10, newton_steps: int = 25) -> LogRegFit:
+def fit_logreg(train: DataFrame, cols=FEATURES, label: str = LABEL, c: float = 1.0, max_iter: int = 100,
+               tol: float = 1e-6, newton_steps: int = 25) -> LogRegFit:
     """Binary logistic regression minimising ``sum(log-loss) + |w|^2 / (2c)``.
 
     MLlib's L-BFGS fit (``regParam = 1 / (c n)``, no standardisation) gives
-    the starting point; Newton steps then polish it to the exact minimiser.
+    the starting point; Newton steps then polish it to the exact minimiser,
+    so the L-BFGS tolerance only decides how many Newton steps follow.
     Each step is one distributed aggregation of the gradient and the small
     Hessian; only those few numbers reach the driver.
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
 
+    train = train.select(*cols, label).cache()
     n = train.count()
     if n == 0:
+        train.unpersist()
         raise EmptyInputError("no training rows")
     assembled = VectorAssembler(inputCols=list(cols), outputCol="features").transform(train)
     lr = LogisticRegression(
@@ -190,6 +193,7 @@ def fit_logreg(train: DataFrame, cols=FEATURES, label: str = LABEL, c: float = 1
         w = w - step
         if np.max(np.abs(step) / np.maximum(np.abs(w), 1.0)) < 1e-13:
             break
+    train.unpersist()
     return LogRegFit(tuple(cols), tuple(float(x) for x in w[:-1]), float(w[-1]), steps)
 
 

@@ -5,9 +5,10 @@ rewrites only the days it touches, with dynamic partition overwrite:
 
 * silver merge: each batch of whole landing days is cleaned, then merged
   with the stored rows of the snapshot days it touches; per fare key the
-  line with the greatest ``row_id`` wins.  The merged days are checkpointed
-  before they are written back, so the write never reads the files it
-  replaces.  A ledger of merged landing days makes a re-run a no-op.
+  line with the greatest ``row_id`` wins.  The merged days are written to a
+  staging folder before they replace their partitions, so the write never
+  reads the files it replaces.  A ledger of merged landing days makes a
+  re-run a no-op.
 * fact refresh: each batch of snapshot days is rebuilt from raw.fares and
   replaces exactly those days.
 """
@@ -15,6 +16,7 @@ rewrites only the days it touches, with dynamic partition overwrite:
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ from fareplane.operators import clean, marts
 from fareplane.plans.silver import SILVER_ROWS_SQL
 from fareplane.plans.sql_parts import FACT_FARES_SQL
 from fareplane.plans.warehouse import landing_day
-from fareplane.session import ensure_checkpoint_dir, new_run_dir
+from fareplane.session import new_run_dir
 from fareplane.sources.files import exists
 from fareplane.sources.tables import BRONZE_QUOTES, RAW_FARES, read_table
 
@@ -48,25 +50,33 @@ def merged_landing_days(spark: SparkSession, ledger: str) -> set[str]:
 
 def merge_silver_batch(lines: DataFrame, silver_path: str, ledger: str, days: list[str],
                        load_ts: dt.datetime | None = None) -> None:
-    """Clean one batch of landing days and upsert it into silver by fare key."""
+    """Clean one batch of landing days and upsert it into silver by fare key.
+
+    The batch's cleaned rows are staged once in the shared folder; the
+    stored rows of the snapshot days they touch are merged with them, and
+    the merged days are staged again before they replace their partitions,
+    so the rewrite never reads the files it replaces.
+    """
     spark = lines.sparkSession
-    ensure_checkpoint_dir(spark)
+    staging = f"{silver_path}_staging/{uuid.uuid4().hex}"
     incoming = clean.bronze_to_silver(lines, load_ts).withColumn(PART, _day_text("snapshot_date"))
+    incoming.write.parquet(f"{staging}/incoming")
+    incoming = spark.read.parquet(f"{staging}/incoming")
     touched = [r[PART] for r in incoming.select(PART).distinct().collect()]
     if touched:
         merged = incoming
         if exists(spark, silver_path):
-            stored = spark.read.parquet(silver_path).where(F.col(PART).isin(touched))
-            both = stored.unionByName(incoming)
-            merged = clean.keep_last(both, clean.KEY, "row_id").drop("copies").select(*incoming.columns)
-        merged = merged.checkpoint(eager=True)
+            stored = spark.read.parquet(silver_path).where(F.col(PART).isin(touched)).select(*incoming.columns)
+            winners = clean.keep_last(stored.unionByName(incoming), clean.KEY, "row_id").drop("copies")
+            winners.select(*incoming.columns).write.parquet(f"{staging}/merged")
+            merged = spark.read.parquet(f"{staging}/merged")
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(
             silver_path
         )
     spark.createDataFrame([(d,) for d in days], "landing_day string").write.mode("append").parquet(ledger)
 
 
-def merge_landing_days(bronze: DataFrame, silver_path: str, days_per_batch: int = 30) -> int:
+def merge_landing_days(bronze: DataFrame, silver_path: str, days_per_batch: int = 45) -> int:
     """Merge every not-yet-merged landing day into silver, oldest first, in batches.
 
     Returns the number of batches merged.  Lines without a landing day go

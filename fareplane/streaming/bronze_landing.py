@@ -34,7 +34,11 @@ API_SCHEMA = T.StructType(
 
 def landing_writer(out: str, days_ahead: int):
     def write(chosen: DataFrame, batch_id: int) -> None:
-        chosen.select(*ROUTE_DAY).write.mode("overwrite").parquet(f"{out}/updates/{BATCH}={batch_id}")
+        # The changed choices are written once and both outputs read them
+        # back, so the stateful step runs once per micro-batch.
+        staged = f"{out}/updates/{BATCH}={batch_id}"
+        chosen.write.mode("overwrite").parquet(staged)
+        chosen = chosen.sparkSession.read.parquet(staged)
         rows = ingest.quotes_of_replies(chosen, days_ahead)
         (
             with_day(rows, "snapshot_date")
@@ -49,7 +53,7 @@ def landing_writer(out: str, days_ahead: int):
 
 
 def current_quotes(spark: SparkSession, out: str) -> DataFrame:
-    updates = spark.read.parquet(f"{out}/updates")
+    updates = spark.read.parquet(f"{out}/updates").select(*ROUTE_DAY, BATCH)
     newest = updates.groupBy(*ROUTE_DAY).agg(F.max(BATCH).alias(BATCH))
     rows = spark.read.parquet(f"{out}/rows")
     cols = ["snapshot_date", "origin", "dest", "depart_date", "price_usd", "scrape_ts", "gate",
