@@ -181,12 +181,13 @@ def gate_or_airline(df: DataFrame) -> Column:
     return F.col("gate")
 
 
-def conform_to_raw(bronze: DataFrame) -> DataFrame:
+def conform_to_raw(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Landed lines shaped into the nine landing columns with lenient types; no row dropped.
 
     Codes are kept as written (only null spellings become null); dates and
     price are parsed as in cleaning; integers accept whole numbers written
-    as decimals (``1.0``) and null fractions.
+    as decimals (``1.0``) and null fractions.  ``keep`` names extra columns
+    to pass through unchanged.
     """
     df = nulls_for_tokens(bronze)
 
@@ -205,4 +206,5 @@ def conform_to_raw(bronze: DataFrame) -> DataFrame:
         gate_or_airline(df).alias("gate"),
         whole_int(text("trip_class")).alias("trip_class"),
         whole_int(text("number_of_changes")).alias("number_of_changes"),
+        *[F.col(c) for c in keep],
     )
