@@ -28,20 +28,20 @@ def with_parsed_body(api: DataFrame) -> DataFrame:
     return api.withColumn("v", v).withColumn("data", F.when(J.is_object("v"), J.as_array("v", "$.data")))
 
 
-def flatten_quotes(api: DataFrame) -> DataFrame:
+def flatten_quotes(api: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per element of the ``data`` array of every status-200 object reply.
 
     Field kinds are kept raw: the departure only when it is a JSON string,
     the value only when it is a JSON number, plus the kind of value and of
-    trip class.
+    trip class.  ``keep`` names reply columns to carry onto every quote.
     """
     parsed = with_parsed_body(api.where(F.col("status") == 200))
     el = F.col("q")
     return (
         filter_computed(parsed, F.col("data").isNotNull())
-        .select("response_id", F.posexplode("data").alias("pos", "q"))
+        .select("response_id", *keep, F.posexplode("data").alias("pos", "q"))
         .select(
-            "response_id",
+            "response_id", *keep,
             F.col("pos").cast("int").alias("pos"),
             J.get_string(el, "$.depart_date").alias("depart_text"),
             J.get_number(el, "$.value").alias("value_num"),
