@@ -70,7 +70,7 @@ def horizon_filter(quotes: DataFrame, days_ahead: int = DEFAULT_DAYS_AHEAD) -> D
         & (F.col("depart_date") <= F.date_add("snapshot_date", days_ahead))
         & (F.col("value_kind") == "number")
     )
-    return quotes.where(keep)
+    return filter_computed(quotes, keep)
 
 
 def optional_fields(el: Column) -> list[Column]:

@@ -20,11 +20,21 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """The table ``name``; a scan planned in fewer splits than the cluster has
-    cores is spread round-robin so the CPU-heavy parsing that follows uses
-    every core.  Large tables plan many splits and are read as they are."""
+# Tables of landed text and JSON: parsing them is CPU-heavy per row.
+TEXT_TABLES = (BRONZE_QUOTES, API_RESPONSES, SNAPSHOT_BODIES)
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool | None = None) -> DataFrame:
+    """The table ``name``.
+
+    A text table whose scan is planned in fewer splits than the cluster has
+    cores is spread round-robin, so the parsing that follows uses every
+    core; large tables plan many splits and are read as they are.  Typed
+    tables are never spread: their aggregations combine map-side anyway.
+    """
     df = spark.read.parquet(table_path(tables_dir, name))
+    if spread is None:
+        spread = name in TEXT_TABLES
     if spread:
         cores = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
