@@ -1,4 +1,4 @@
-"""Shared SQL fragments for the reference statements of the jobs.
+"""Shared SQL fragments for the plain-SQL statements of the jobs.
 
 They are plain SQL (DuckDB dialect) over views named after the tables.
 """
