@@ -6,9 +6,11 @@ by snapshot_date, scrape_ts and price_usd, ascending with nulls last; rows
 tied on all three have equal prices, so they are interchangeable.
 
 The series key includes the departure day, so even the busiest route splits
-into one window partition per departure; ordered-frame functions use Spark
-windows, and whole-series summaries use plain aggregations that combine
-map-side.
+into one window partition per departure.  Ordered functions (previous rows,
+rolling minimum, minimum of all earlier rows) use one Spark window, unless a
+1% sample shows a single flight larger than ``SERIES_TASK_BUDGET`` rows: then
+the range-split scan of ``series_split`` cuts that flight across many tasks.
+Whole-series summaries are plain aggregations that combine map-side.
 """
 
 from __future__ import annotations
@@ -19,6 +21,10 @@ from pyspark.sql import functions as F
 SERIES_KEY = ("origin", "dest", "depart_date")
 SERIES_ORDER = ("snapshot_date", "scrape_ts", "price_usd")
 
+# Rows of one flight that a single task may sort and scan.
+SERIES_TASK_BUDGET = 5_000_000
+_SAMPLE = 0.01
+
 
 def series_window() -> Window:
     return Window.partitionBy(*SERIES_KEY).orderBy(*[F.col(c).asc_nulls_last() for c in SERIES_ORDER])
@@ -32,25 +38,58 @@ def _order_struct(*cols: str):
     return F.struct(*fields)
 
 
-def rolling_3obs_min(fact: DataFrame) -> DataFrame:
-    """Lowest price over each row and the two rows before it in its series.
+def largest_series_estimate(fact: DataFrame, fraction: float = _SAMPLE, seed: int = 7) -> int:
+    """Rows of the largest flight series, estimated from a sample of the key columns."""
+    top = (
+        fact.select(*SERIES_KEY).sample(fraction=fraction, seed=seed)
+        .groupBy(*SERIES_KEY).count().agg(F.max("count").alias("m")).collect()[0].m
+    )
+    return int((top or 0) / fraction)
 
-    The frame is three observations, not three days.
+
+def choose_strategy(fact: DataFrame, strategy: str = "auto", budget: int = SERIES_TASK_BUDGET) -> str:
+    if strategy != "auto":
+        return strategy
+    return "split" if largest_series_estimate(fact) > budget else "window"
+
+
+def with_previous(fact: DataFrame, strategy: str = "auto") -> DataFrame:
+    """Adds ``prev1_price``, ``prev2_price``, ``prev1_day`` and ``prev_min`` in series order.
+
+    ``prev_min`` is the minimum price of all earlier rows.  ``strategy`` is
+    'window', 'split' (see ``series_split``) or 'auto'.
     """
-    w = series_window().rowsBetween(-2, Window.currentRow)
+    if choose_strategy(fact, strategy) == "split":
+        from fareplane.operators.series_split import previous_rows
+
+        return previous_rows(fact)
+    w = series_window()
     return fact.select(
-        "snapshot_date", "origin", "dest", "depart_date", "scrape_ts", "price_usd",
-        F.min("price_usd").over(w).alias("rolling_3d_min"),
+        *fact.columns,
+        F.lag("price_usd", 1).over(w).alias("prev1_price"),
+        F.lag("price_usd", 2).over(w).alias("prev2_price"),
+        F.lag("snapshot_date", 1).over(w).alias("prev1_day"),
+        F.min("price_usd").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("prev_min"),
     )
 
 
-def buy_wait_features(fact: DataFrame) -> DataFrame:
+def rolling_3obs_min(fact: DataFrame, strategy: str = "auto") -> DataFrame:
+    """Lowest price over each row and the two rows before it in its series.
+
+    The frame is three observations, not three days.
+    """
+    cols = ("snapshot_date", "origin", "dest", "depart_date", "scrape_ts", "price_usd")
+    prev = with_previous(fact.select(*cols), strategy)
+    return prev.select(*cols, F.least("price_usd", "prev1_price", "prev2_price").alias("rolling_3d_min"))
+
+
+def buy_wait_features(fact: DataFrame, strategy: str = "auto") -> DataFrame:
     """Lead time, gap above the rolling three-observation minimum, and the buy label.
 
     The label is 1 when the price is at or below that minimum, so the first
     row of every series is a buy.
     """
-    rolled = rolling_3obs_min(fact)
+    rolled = rolling_3obs_min(fact, strategy)
     return rolled.select(
         "snapshot_date", "origin", "dest", "depart_date",
         F.datediff("depart_date", "snapshot_date").alias("lead_time_days"),
@@ -66,21 +105,20 @@ def order_features(features: DataFrame) -> DataFrame:
     )
 
 
-def series_price_changes(fact: DataFrame) -> DataFrame:
+def series_price_changes(fact: DataFrame, strategy: str = "auto") -> DataFrame:
     """Change of each price from the previous observation of the same flight."""
-    w = series_window()
-    prev_price = F.lag("price_usd").over(w)
-    prev_day = F.lag("snapshot_date").over(w)
-    return fact.select(
+    cols = ("origin", "dest", "depart_date", "snapshot_date", "scrape_ts", "price_usd")
+    prev = with_previous(fact.select(*cols), strategy)
+    return prev.select(
         "origin", "dest", "depart_date", "snapshot_date",
         F.col("price_usd").cast("double").alias("price_usd"),
-        prev_price.cast("double").alias("previous_price"),
-        (F.col("price_usd") - prev_price).cast("double").alias("change_usd"),
-        F.datediff("snapshot_date", prev_day).alias("days_since"),
+        F.col("prev1_price").cast("double").alias("previous_price"),
+        (F.col("price_usd") - F.col("prev1_price")).cast("double").alias("change_usd"),
+        F.datediff("snapshot_date", "prev1_day").alias("days_since"),
     )
 
 
-def price_drop_alerts(fact: DataFrame) -> DataFrame:
+def price_drop_alerts(fact: DataFrame, strategy: str = "auto") -> DataFrame:
     """Rows whose positive price is strictly below every earlier price of their flight.
 
     "Earlier" means strictly earlier in the series order, so copies of one
@@ -94,10 +132,10 @@ def price_drop_alerts(fact: DataFrame) -> DataFrame:
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("copies"))
     )
-    w = series_window().rowsBetween(Window.unboundedPreceding, -1)
-    prev_min = F.min("price_usd").over(w)
-    alerts = distinct_obs.withColumn("previous_min", prev_min).where(
-        F.col("price_usd") < F.col("previous_min")
+    alerts = (
+        with_previous(distinct_obs, strategy)
+        .withColumnRenamed("prev_min", "previous_min")
+        .where(F.col("price_usd") < F.col("previous_min"))
     )
     drop = F.col("previous_min") - F.col("price_usd")
     return alerts.select(

@@ -1,0 +1,183 @@
+"""Ordered series scans that stay balanced when one flight holds most of the rows.
+
+A window partitioned by flight sends each flight to one task.  When one
+flight is huge, this path range-partitions by (flight, order) instead, so
+the flight is cut across many tasks, and each task receives the few rows it
+needs from before its range:
+
+1. range-partition and sort by series key and order, then checkpoint, so
+   both passes below see the very same partitions;
+2. pass one returns, per partition, only the tail of its last series (two
+   rows and a running minimum): at most a few values per partition;
+3. the driver chains those tails into a carry-in for every partition;
+4. pass two scans each partition in order with vectorised pandas, starting
+   the first series from its carry-in.
+
+The result equals the window functions ``lag`` (one and two rows back) and
+the minimum over all earlier rows, in the ROWS sense.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fareplane.session import ensure_checkpoint_dir
+
+KEY = ("origin", "dest", "depart_date")
+ORDER = ("snapshot_date", "scrape_ts", "price_usd")
+_KEY_COLS = ["__k0", "__k1", "__k2"]
+_NULL = "\x01"
+
+
+def _keys(pdf: pd.DataFrame) -> pd.Series:
+    """One comparable string per row for the series key (nulls are a value)."""
+    parts = [pdf[c].astype("string").fillna(_NULL) for c in _KEY_COLS]
+    return parts[0] + "\x00" + parts[1] + "\x00" + parts[2]
+
+
+def _scan_batch(pdf: pd.DataFrame, state: tuple | None):
+    """Previous-row columns for one sorted batch, continuing ``state``.
+
+    ``state`` is ``(key, p1, p2, d1, mn)`` for the series the batch may
+    continue: the last two prices (cents), the last day and the minimum of
+    all rows so far.  Returns the columns and the state after the batch.
+    """
+    keys = _keys(pdf)
+    cents = pdf["__cents"].astype("Float64")
+    days = pd.Series(pdf["snapshot_date"], dtype="object")
+    lead = 0
+    if state is not None:
+        key, p1, p2, d1, mn = state
+        keys = pd.concat([pd.Series([key] * 3, dtype="string"), keys], ignore_index=True)
+        cents = pd.concat([pd.Series([mn, p2, p1], dtype="Float64"), cents], ignore_index=True)
+        days = pd.concat([pd.Series([None, None, d1], dtype="object"), days], ignore_index=True)
+        lead = 3
+    # A new run starts where the key changes; the first row always starts one.
+    change = keys.ne(keys.shift()).fillna(True).astype(bool)
+    change.iloc[0] = True
+    run = change.cumsum()
+    g = cents.groupby(run)
+    prev1 = g.shift(1)
+    prev2 = g.shift(2)
+    prev_day = days.groupby(run).shift(1)
+    prev_min = g.cummin().groupby(run).shift(1)
+    last = len(keys) - 1
+    new_state = (
+        keys.iloc[last], cents.iloc[last], prev1.iloc[last], days.iloc[last],
+        np.nanmin([x for x in (prev_min.iloc[last], cents.iloc[last]) if not pd.isna(x)] or [np.nan]),
+    )
+    sl = slice(lead, None)
+    return (prev1.iloc[sl], prev2.iloc[sl], prev_day.iloc[sl], prev_min.iloc[sl]), new_state
+
+
+def _clean(x):
+    return None if x is None or pd.isna(x) else x
+
+
+def _tail_of(part: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pass one: first key, last key and the end state of one partition."""
+    first, state, rows = None, None, 0
+    for pdf in part:
+        if pdf.empty:
+            continue
+        if first is None:
+            first = _keys(pdf.head(1)).iloc[0]
+        carried = state if state is not None and state[0] == _keys(pdf.head(1)).iloc[0] else None
+        _, state = _scan_batch(pdf, carried)
+        rows += len(pdf)
+    if rows:
+        key, p1, p2, d1, mn = state
+        yield pd.DataFrame({
+            "pid": [TaskContext.get().partitionId()], "rows": [rows], "first_key": [first], "last_key": [key],
+            "p1": pd.array([_clean(p1)], dtype="Int64"), "p2": pd.array([_clean(p2)], dtype="Int64"),
+            "d1": [_clean(d1)], "run_min": pd.array([_clean(mn)], dtype="Int64"),
+        })
+
+
+def _carry_ins(tails: list) -> dict[int, tuple]:
+    """Per partition: (key, p1, p2, d1, min of all earlier rows) for its first series."""
+    by_pid = sorted(tails, key=lambda r: r.pid)
+    out = {}
+    for i, t in enumerate(by_pid):
+        key = t.first_key
+        p1 = p2 = d1 = mn = None
+        for j in range(i - 1, -1, -1):
+            prev = by_pid[j]
+            if prev.last_key != key:
+                break
+            for c, d in ((prev.p1, prev.d1), (prev.p2, None)):
+                if c is None:
+                    continue
+                if p1 is None:
+                    p1, d1 = c, d
+                elif p2 is None:
+                    p2 = c
+            if prev.run_min is not None:
+                mn = prev.run_min if mn is None else min(mn, prev.run_min)
+            if prev.first_key != key:
+                break
+        if p1 is not None:
+            out[t.pid] = (key, p1, p2, d1, mn)
+    return out
+
+
+def _scan(carry: dict[int, tuple]):
+    def run(part: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        state = carry.get(TaskContext.get().partitionId())
+        for pdf in part:
+            if pdf.empty:
+                continue
+            first = _keys(pdf.head(1)).iloc[0]
+            carried = state if state is not None and state[0] == first else None
+            (p1, p2, d1, mn), state = _scan_batch(pdf, carried)
+            out = pdf.drop(columns=[*_KEY_COLS, "__cents"]).reset_index(drop=True)
+            out["__prev1"] = p1.reset_index(drop=True).round().astype("Int64")
+            out["__prev2"] = p2.reset_index(drop=True).round().astype("Int64")
+            out["__prev1_day"] = d1.reset_index(drop=True)
+            out["__prev_min"] = pd.Series(mn.reset_index(drop=True), dtype="Float64").round().astype("Int64")
+            yield out
+
+    return run
+
+
+def previous_rows(fact: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Adds, per row in series order: the price one and two rows back, the day one
+    row back, and the minimum price of all earlier rows (all null at a series start).
+
+    Prices must be decimal(10, 2); they travel as whole cents.
+    """
+    spark = fact.sparkSession
+    ensure_checkpoint_dir(spark)
+    # The scan functions travel with the tasks, so workers need not have
+    # this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    n = partitions or max(spark.sparkContext.defaultParallelism, 1)
+    order = [F.col(c).asc_nulls_last() for c in (*KEY, *ORDER)]
+    staged = fact.withColumns({
+        "__k0": F.col("origin"), "__k1": F.col("dest"), "__k2": F.col("depart_date"),
+        "__cents": (F.col("price_usd") * 100).cast("long"),
+    })
+    ranged = staged.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    tail_schema = "pid int, rows long, first_key string, last_key string, p1 long, p2 long, d1 date, run_min long"
+    tails = ranged.select(*_KEY_COLS, "__cents", "snapshot_date").mapInPandas(_tail_of, tail_schema).collect()
+    carry = _carry_ins(tails)
+    out_schema = ", ".join(
+        f"`{f.name}` {f.dataType.simpleString()}" for f in fact.schema.fields
+    ) + ", __prev1 long, __prev2 long, __prev1_day date, __prev_min long"
+    scanned = ranged.select(*fact.columns, *_KEY_COLS, "__cents").mapInPandas(_scan(carry), out_schema)
+
+    def price(c):
+        return (F.col(c) / 100).cast("decimal(10,2)")
+
+    return scanned.select(
+        *fact.columns,
+        price("__prev1").alias("prev1_price"), price("__prev2").alias("prev2_price"),
+        F.col("__prev1_day").alias("prev1_day"), price("__prev_min").alias("prev_min"),
+    )

@@ -152,3 +152,30 @@ def test_results_do_not_depend_on_partitioning(spark, tables_dir):
     one = reports.route_price_trends(marts.fact_from_raw(base.coalesce(1))).collect()
     many = reports.route_price_trends(marts.fact_from_raw(base.repartition(13, "gate"))).collect()
     assert one == many
+
+
+@pytest.mark.parametrize("op", ["rolling_3obs_min", "series_price_changes", "price_drop_alerts"])
+def test_split_scan_equals_window(spark, tables_dir, op):
+    from fareplane.sources.tables import read_table
+
+    fact = marts.fact_from_raw(read_table(spark, tables_dir, "raw_fares"))
+    fn = getattr(series, op)
+    by_window = sorted((tuple(r) for r in fn(fact, strategy="window").collect()), key=str)
+    by_split = sorted((tuple(r) for r in fn(fact, strategy="split").collect()), key=str)
+    assert by_window == by_split
+
+
+def test_one_huge_flight_is_cut_across_tasks(spark):
+    from fareplane.operators import series_split
+
+    # One flight holds almost every row; a few other flights sit around it.
+    rows = [(D(2026, 1, 1) + dt.timedelta(days=i // 50), "H", "X", D(2026, 9, 1), Decimal(100 + (i * 37) % 90),
+             TS(2026, 1, 1) + dt.timedelta(minutes=i), None, None, None) for i in range(6000)]
+    rows += [(D(2026, 1, 2), "A", "B", D(2026, 3, 1), Decimal(50 + i), None, None, None, None) for i in range(5)]
+    fact = marts.fact_from_raw(raw(spark, rows))
+    out = series_split.previous_rows(fact, partitions=8)
+    per_task = out.rdd.glom().map(len).collect()
+    assert sum(per_task) == 6005 and max(per_task) < 6005 // 2
+    by_window = sorted((tuple(r) for r in series.rolling_3obs_min(fact, strategy="window").collect()), key=str)
+    by_split = sorted((tuple(r) for r in series.rolling_3obs_min(fact, strategy="split").collect()), key=str)
+    assert by_window == by_split
