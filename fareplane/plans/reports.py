@@ -212,11 +212,9 @@ def export_reports(fact: DataFrame, out_dir: str, limit: int | None = REPORT_LIM
 
 
 def run_analysis_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the five reports on the fact built from raw_fares and export them as CSV."""
-    fact = _fact(spark, tables_dir).cache()
-    try:
-        return export_reports(fact, new_run_dir(spark, "reports"))
-    finally:
-        fact.unpersist()
+    """Build the fact mart from raw_fares once, then export the five reports as CSV."""
+    run = new_run_dir(spark, "reports")
+    _fact(spark, tables_dir).write.parquet(f"{run}/fact_fares")
+    return export_reports(spark.read.parquet(f"{run}/fact_fares"), f"{run}/out")
 
 
