@@ -26,7 +26,7 @@ FROM (SELECT CASE WHEN count(*) > 0 THEN count_if({c} IS NULL) / count(*) END AS
 
 NON_POSITIVE_PRICE_CHECK_SQL = """
 SELECT bad, CASE WHEN bad > 0 THEN 'price_usd_non_positive_rows: ' || bad END AS issue
-FROM (SELECT count_if(price_usd <= 0) AS bad FROM raw_fares) t
+FROM (SELECT CAST(count_if(price_usd <= 0) AS BIGINT) AS bad FROM raw_fares) t
 """
 
 CABIN_ACCEPTED_VALUES_SQL = """
@@ -61,7 +61,7 @@ _NOT_NULL = [
 NOT_NULL_TESTS_SQL = " UNION ALL ".join(
     f"""SELECT '{m}' AS model, '{c}' AS column_name, failures,
        CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
-FROM (SELECT count_if({c} IS NULL) AS failures FROM ({sql}) x) t"""
+FROM (SELECT CAST(count_if({c} IS NULL) AS BIGINT) AS failures FROM ({sql}) x) t"""
     for m, c, sql in _NOT_NULL
 )
 
