@@ -120,6 +120,25 @@ REPORTS = {
 }
 
 
+def cheapest_booking_window(fact: DataFrame) -> DataFrame:
+    """Per route, the lead-time bucket with the lowest mean fare: when to book.
+
+    Buckets are those of ``lead_time_buckets``; a tie on the rounded mean
+    goes to the bucket first in text order.  The window runs over at most
+    four rows per route, after the aggregation.
+    """
+    per_bucket = lead_time_buckets(fact)
+    w = Window.partitionBy("origin", "dest").orderBy(
+        F.col("avg_price_usd").asc_nulls_last(), F.col("lead_time_bucket").asc()
+    )
+    return (
+        per_bucket.withColumn("__rank", F.row_number().over(w))
+        .where(F.col("__rank") == 1)
+        .select("origin", "dest", F.col("lead_time_bucket").alias("best_bucket"),
+                F.col("avg_price_usd").alias("best_avg_price_usd"), F.col("samples"))
+    )
+
+
 def daily_route_min_fare(fact: DataFrame) -> DataFrame:
     """Cheapest positive fare per snapshot day and route, with the earliest departure at that price."""
     best = F.min(

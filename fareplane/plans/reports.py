@@ -53,6 +53,12 @@ GROUP BY origin, dest, day_type
 ORDER BY origin NULLS LAST, dest NULLS LAST, day_type NULLS LAST
 """
 
+CHEAPEST_BOOKING_WINDOW_SQL = f"""
+SELECT origin, dest, lead_time_bucket AS best_bucket, avg_price_usd AS best_avg_price_usd, samples
+FROM ({LEAD_TIME_BUCKETS_SQL}) b
+QUALIFY row_number() OVER (PARTITION BY origin, dest ORDER BY avg_price_usd, lead_time_bucket) = 1
+"""
+
 DAILY_ROUTE_MIN_FARE_SQL = f"""
 SELECT snapshot_date, origin, dest, CAST(min(price_usd) AS DOUBLE) AS min_price_usd,
        min(depart_date) FILTER (WHERE price_usd = mp) AS depart_date, count(*) AS offers
@@ -139,6 +145,11 @@ def weekday_vs_weekend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.weekday_vs_weekend(_fact(spark, tables_dir))
 
 
+def cheapest_booking_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per route, the booking lead-time bucket with the lowest mean fare."""
+    return ops.cheapest_booking_window(_fact(spark, tables_dir))
+
+
 def daily_route_min_fare(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cheapest positive fare per route per snapshot day."""
     return ops.daily_route_min_fare(_fact(spark, tables_dir))
