@@ -1,6 +1,7 @@
 """Marts, reports and series windows on small hand-built fares, including odd rows."""
 
 import datetime as dt
+import tempfile
 from decimal import Decimal
 
 import pytest
@@ -179,3 +180,17 @@ def test_one_huge_flight_is_cut_across_tasks(spark):
     by_window = sorted((tuple(r) for r in series.rolling_3obs_min(fact, strategy="window").collect()), key=str)
     by_split = sorted((tuple(r) for r in series.rolling_3obs_min(fact, strategy="split").collect()), key=str)
     assert by_window == by_split
+
+
+def test_published_staging_view_equals_the_operator(spark, tables_dir):
+    from fareplane.plans import marts as mart_jobs
+    from fareplane.sources.tables import read_table
+
+    root = tempfile.mkdtemp(prefix="wh-")
+    mart_jobs.publish_raw_table(spark, f"{tables_dir}/raw_fares.parquet", root)
+    built = mart_jobs.build_marts(spark, root)
+    view = spark.table("staging.stg_fares")
+    op = marts.stg_fares(read_table(spark, tables_dir, "raw_fares"))
+    assert view.schema == op.schema
+    assert view.exceptAll(op).count() == 0 and op.exceptAll(view).count() == 0
+    assert len(built["tests"].collect()) == 12
