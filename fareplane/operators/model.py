@@ -8,9 +8,9 @@ where the quota falls, and repeat on the next digit.  Four passes at most,
 each an aggregation over the checkpointed rows; no window ever sees a whole
 class in one task.
 
-The model is MLlib's logistic regression with the objective
-``sum(log-loss) + 0.5 * |w|^2`` (intercept unpenalised, features unscaled),
-which is ``regParam = 1 / n`` with ``standardization = False``.
+The model minimises ``sum(log-loss) + 0.5 * |w|^2`` (intercept unpenalised,
+features unscaled): MLlib's logistic regression with ``regParam = 1 / n`` and
+``standardization = False`` starts it, damped Newton steps finish it.
 """
 
 from __future__ import annotations
@@ -141,28 +141,47 @@ class LogRegFit:
 
 
 def _newton_sums(rows: DataFrame, cols, label: str, w: np.ndarray) -> dict:
-    """Loss gradient and Hessian of ``sum(log-loss)`` at ``w`` in one aggregation."""
+    """Log-loss, its gradient and its Hessian at ``w``, in one aggregation.
+
+    The loss uses the stable form ``max(x, 0) + log1p(exp(-|x|))`` of
+    ``log(1 + exp(x))`` with ``x = -s * margin``.
+    """
     xs = [F.col(c) for c in cols] + [F.lit(1.0)]
     z = F.lit(float(w[-1]))
     for x, wi in zip(xs[:-1], w[:-1]):
         z = z + F.lit(float(wi)) * x
+    y = F.col(label).cast("double")
     p = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
-    r = p - F.col(label).cast("double")
+    r = p - y
     v = p * (F.lit(1.0) - p)
-    aggs = [F.sum(r * xs[i]).alias(f"g{i}") for i in range(len(xs))]
+    m = (F.lit(1.0) - F.lit(2.0) * y) * z  # -s * margin, s = +1 for label 1
+    loss = F.greatest(m, F.lit(0.0)) + F.log1p(F.exp(-F.abs(m)))
+    aggs = [F.sum(loss).alias("loss")]
+    aggs += [F.sum(r * xs[i]).alias(f"g{i}") for i in range(len(xs))]
     aggs += [F.sum(v * xs[i] * xs[j]).alias(f"h{i}_{j}") for i in range(len(xs)) for j in range(i, len(xs))]
     return rows.agg(*aggs).collect()[0].asDict()
 
 
+def _objective(s: dict, w: np.ndarray, penalty: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    k = len(w)
+    f = s["loss"] + 0.5 * w @ penalty @ w
+    g = np.array([s[f"g{i}"] for i in range(k)]) + penalty @ w
+    h = np.zeros((k, k))
+    for i in range(k):
+        for j in range(i, k):
+            h[i, j] = h[j, i] = s[f"h{i}_{j}"]
+    return f, g, h + penalty
+
+
 def fit_logreg(train: DataFrame, cols=FEATURES, label: str = LABEL, c: float = 1.0, max_iter: int = 100,
-               tol: float = 1e-6, newton_steps: int = 25) -> LogRegFit:
+               tol: float = 1e-6, newton_steps: int = 50) -> LogRegFit:
     """Binary logistic regression minimising ``sum(log-loss) + |w|^2 / (2c)``.
 
-    MLlib's L-BFGS fit (``regParam = 1 / (c n)``, no standardisation) gives
-    the starting point; Newton steps then polish it to the exact minimiser,
-    so the L-BFGS tolerance only decides how many Newton steps follow.
-    Each step is one distributed aggregation of the gradient and the small
-    Hessian; only those few numbers reach the driver.
+    An MLlib L-BFGS fit (``regParam = 1 / (c n)``, no standardisation)
+    gives the starting point; damped Newton steps (Armijo backtracking on
+    the exact objective) then reach the unique minimiser.  Each step is one
+    distributed aggregation of the loss, gradient and small Hessian; only
+    those few numbers reach the driver.
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
@@ -181,17 +200,20 @@ def fit_logreg(train: DataFrame, cols=FEATURES, label: str = LABEL, c: float = 1
     w = np.r_[model.coefficients.toArray(), model.intercept]
     k = len(cols) + 1
     penalty = np.diag([1.0 / c] * (k - 1) + [0.0])
+    f, g, h = _objective(_newton_sums(train, cols, label, w), w, penalty)
     steps = 0
     for steps in range(1, newton_steps + 1):
-        s = _newton_sums(train, cols, label, w)
-        g = np.array([s[f"g{i}"] for i in range(k)]) + penalty @ w
-        h = np.zeros((k, k))
-        for i in range(k):
-            for j in range(i, k):
-                h[i, j] = h[j, i] = s[f"h{i}_{j}"]
-        step = np.linalg.solve(h + penalty, g)
-        w = w - step
-        if np.max(np.abs(step) / np.maximum(np.abs(w), 1.0)) < 1e-13:
+        step = np.linalg.solve(h, g)
+        t = 1.0
+        while True:
+            cand = w - t * step
+            f_new, g_new, h_new = _objective(_newton_sums(train, cols, label, cand), cand, penalty)
+            if f_new <= f - 1e-4 * t * (g @ step) or t < 1e-10:
+                break
+            t /= 2
+        done = np.max(np.abs(w - cand) / np.maximum(np.abs(cand), 1.0)) < 1e-13
+        w, f, g, h = cand, f_new, g_new, h_new
+        if done:
             break
     train.unpersist()
     return LogRegFit(tuple(cols), tuple(float(x) for x in w[:-1]), float(w[-1]), steps)
