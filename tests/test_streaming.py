@@ -41,3 +41,28 @@ def test_latest_series_price_is_order_independent(spark):
         fares(spark, [r]).coalesce(1).write.mode("append").parquet(src)
     got = latest_series_price.run(spark, src, out, files_per_batch=1).collect()
     assert [(r.snapshot_date.day, r.price_usd) for r in got] == [(3, Decimal("25.00"))]
+
+
+def test_bronze_landing_replaces_rows_of_a_later_reply(spark):
+    import json
+
+    from fareplane.streaming import bronze_landing
+
+    # Replies made up for the test: two route-days, each fetched again later.
+    def reply(i, origin, hour, status, quotes):
+        body = json.dumps({"success": True, "data": quotes}) if quotes is not None else "<html>busy</html>"
+        return (i, origin, "XAR", dt.date(2026, 3, 1), dt.datetime(2026, 3, 1, hour), status, body)
+
+    q = [{"depart_date": "2026-03-10", "value": 100}, {"depart_date": "2026-03-11", "value": 120}]
+    batches = [
+        [reply(1, "AAA", 1, 200, q), reply(2, "BBB", 1, 200, q[:1])],
+        [reply(3, "AAA", 2, 429, None), reply(4, "BBB", 2, 200, [])],
+        [reply(5, "AAA", 3, 200, [{"depart_date": "2026-03-12", "value": 90}])],
+    ]
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    for b in batches:
+        spark.createDataFrame(b, bronze_landing.API_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        got = bronze_landing.run(spark, src, out, files_per_batch=1)
+    rows = sorted((r.origin, r.depart_date.day, r.price_usd) for r in got.collect())
+    assert rows == [("AAA", 12, 90.0)]
