@@ -126,3 +126,21 @@ def test_snapshot_relanding_keeps_last_reply_per_day(spark):
     landing.land_in_fetch_order(bodies.where("body_id >= 4"), root, batch_days=1)
     again = sorted((r.run_date.day, r.body_id, r.pos) for r in landing.read_relanded(spark, root).collect())
     assert again == got
+
+
+def test_backfill_run_stops_at_its_first_bad_reply(spark):
+    runs = spark.createDataFrame(
+        [(1, dt.datetime(2026, 1, 9), None, "2026-01-01", 3), (2, dt.datetime(2026, 1, 9), "2026-01-03", None, None)],
+        "run_id bigint, requested_at timestamp, date_arg string, start_arg string, days int",
+    )
+    bodies = spark.createDataFrame(
+        [(1, dt.date(2026, 1, 1), dt.datetime(2026, 1, 1, 5), '[{"a": 1}, {"a": 2}]'),
+         (2, dt.date(2026, 1, 2), dt.datetime(2026, 1, 2, 5), '{"x": 1}'),
+         (3, dt.date(2026, 1, 3), dt.datetime(2026, 1, 3, 5), '{"results": [{"a": 3}]}')],
+        "body_id bigint, run_date date, fetched_at timestamp, body string",
+    )
+    root = tempfile.mkdtemp(prefix="backfill-")
+    counts, failed = landing.land_snapshot_backfill(runs, bodies, root)
+    assert sorted((r.run_id, r.run_date.day, r.records) for r in counts.collect()) == [(1, 1, 2), (2, 3, 1)]
+    assert [r.run_id for r in failed.collect()] == [1]
+    assert sorted(str(r.dt) for r in spark.read.text(root).select("dt").distinct().collect()) == ["2026-01-01", "2026-01-03"]
