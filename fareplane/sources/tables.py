@@ -36,7 +36,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool | N
     if spread is None:
         spread = name in TEXT_TABLES
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except Exception:  # sessions without RDD access read the table as it is
+            return df
+        if splits < cores:
             df = df.repartition(cores)
     return df
