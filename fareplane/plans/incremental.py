@@ -76,7 +76,7 @@ def merge_silver_batch(lines: DataFrame, silver_path: str, ledger: str, days: li
     spark.createDataFrame([(d,) for d in days], "landing_day string").write.mode("append").parquet(ledger)
 
 
-def merge_landing_days(bronze: DataFrame, silver_path: str, days_per_batch: int = 45) -> int:
+def merge_landing_days(bronze: DataFrame, silver_path: str, days_per_batch: int = 60) -> int:
     """Merge every not-yet-merged landing day into silver, oldest first, in batches.
 
     Returns the number of batches merged.  Lines without a landing day go
