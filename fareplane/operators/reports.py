@@ -139,6 +139,20 @@ def cheapest_booking_window(fact: DataFrame) -> DataFrame:
     )
 
 
+def provider_coverage(fact: DataFrame) -> DataFrame:
+    """Share of each route's quotes on each snapshot day offered by each provider.
+
+    The counts combine map-side; the route-day total is a window over the
+    aggregated rows, one per provider.
+    """
+    keys = ("snapshot_date", "origin", "dest")
+    per = fact.groupBy(*keys, "provider").agg(F.count(F.lit(1)).alias("quotes"))
+    total = F.sum("quotes").over(Window.partitionBy(*keys))
+    return per.withColumn("route_quotes", total).withColumn(
+        "share", F.col("quotes").cast("double") / F.col("route_quotes").cast("double")
+    )
+
+
 def daily_route_min_fare(fact: DataFrame) -> DataFrame:
     """Cheapest positive fare per snapshot day and route, with the earliest departure at that price."""
     best = F.min(

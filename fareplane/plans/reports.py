@@ -59,6 +59,14 @@ FROM ({LEAD_TIME_BUCKETS_SQL}) b
 QUALIFY row_number() OVER (PARTITION BY origin, dest ORDER BY avg_price_usd, lead_time_bucket) = 1
 """
 
+PROVIDER_COVERAGE_SQL = f"""
+SELECT snapshot_date, origin, dest, provider, quotes,
+       CAST(sum(quotes) OVER (PARTITION BY snapshot_date, origin, dest) AS BIGINT) AS route_quotes,
+       CAST(quotes AS DOUBLE) / CAST(sum(quotes) OVER (PARTITION BY snapshot_date, origin, dest) AS DOUBLE) AS share
+FROM (SELECT snapshot_date, origin, dest, provider, count(*) AS quotes
+      FROM ({FACT_FARES_SQL}) f GROUP BY snapshot_date, origin, dest, provider) p
+"""
+
 DAILY_ROUTE_MIN_FARE_SQL = f"""
 SELECT snapshot_date, origin, dest, CAST(min(price_usd) AS DOUBLE) AS min_price_usd,
        min(depart_date) FILTER (WHERE price_usd = mp) AS depart_date, count(*) AS offers
@@ -150,6 +158,11 @@ def cheapest_booking_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.cheapest_booking_window(_fact(spark, tables_dir))
 
 
+def provider_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each route-day's quotes per provider."""
+    return ops.provider_coverage(_fact(spark, tables_dir))
+
+
 def daily_route_min_fare(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cheapest positive fare per route per snapshot day."""
     return ops.daily_route_min_fare(_fact(spark, tables_dir))
