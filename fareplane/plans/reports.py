@@ -225,7 +225,11 @@ def export_reports(fact: DataFrame, out_dir: str, limit: int | None = REPORT_LIM
             # keeps the order in one file.  Unlimited reports keep the
             # range-partitioned sort and write ordered part files.
             out = df.coalesce(1) if limit is not None else df
-            out.write.mode("overwrite").option("header", True).csv(f"{out_dir}/{name}.csv")
+            (
+                out.write.mode("overwrite").option("header", True)
+                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+                .csv(f"{out_dir}/{name}.csv")
+            )
             written.append((name, df.count()))
             df.unpersist()
         except Exception as exc:  # every report is tried before failing
