@@ -226,7 +226,7 @@ def export_reports(fact: DataFrame, out_dir: str, limit: int | None = REPORT_LIM
             # range-partitioned sort and write ordered part files.
             out = df.coalesce(1) if limit is not None else df
             (
-                out.write.mode("overwrite").option("header", True)
+                out.write.mode("overwrite").option("header", True).option("escape", '"')
                 .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                 .csv(f"{out_dir}/{name}.csv")
             )
