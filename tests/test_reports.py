@@ -194,3 +194,12 @@ def test_published_staging_view_equals_the_operator(spark, tables_dir):
     assert view.schema == op.schema
     assert view.exceptAll(op).count() == 0 and op.exceptAll(view).count() == 0
     assert len(built["tests"].collect()) == 12
+
+
+def test_auto_strategy_switches_on_a_flight_over_budget(spark, tables_dir):
+    from fareplane.sources.tables import read_table
+
+    fact = marts.fact_from_raw(read_table(spark, tables_dir, "raw_fares"))
+    assert series.choose_strategy(fact, "auto") == "window"
+    assert series.choose_strategy(fact, "auto", budget=0) == "split"
+    assert series.largest_series_estimate(fact) < series.SERIES_TASK_BUDGET
