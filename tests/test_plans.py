@@ -33,3 +33,20 @@ def test_cleaning_filter_stays_above_the_parse(spark, tables_dir):
     text = plan_text(silver.keep_last_dedupe(spark, tables_dir))
     scan_side = text.split("Exchange RoundRobinPartitioning")[-1] if "RoundRobin" in text else ""
     assert "regexp" not in scan_side.lower() and "rlike" not in scan_side.lower()
+
+
+def test_no_cross_or_nested_loop_joins(spark):
+    from .conftest import data_dir
+    from .test_sql_agreement import JOBS
+
+    tables = data_dir("sf0.001")
+    for job, _ in JOBS:
+        text = plan_text(job(spark, tables))
+        assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, job.__name__
+
+
+def test_only_text_tables_are_spread(spark, tables_dir):
+    from fareplane.sources.tables import read_table
+
+    assert "RoundRobinPartitioning" not in plan_text(read_table(spark, tables_dir, "raw_fares"))
+    assert "RoundRobinPartitioning" in plan_text(read_table(spark, tables_dir, "bronze_quotes"))
