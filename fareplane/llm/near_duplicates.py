@@ -13,7 +13,7 @@ similar sets agree on all but that many segments.
   and each of its one-deletion neighbours.
 
 Equal sets form one class.  Classes with a common signature are compared: first by the
-parity of their shingles in 1,024 slots, which never shows more differences than there
+parity of their shingles in numbered slots, which never shows more differences than there
 are, and then by the shingles themselves.  A large group of near copies is first
 compared with one of its members; only classes that are still apart meet each other.
 """
@@ -95,6 +95,15 @@ def _parity(sets: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * (SLOTS // 64)), pa.array(longs))
 
 
+def _wide_parity(shingles: np.ndarray) -> list[int] | None:
+    """The same in at least twice as many slots as shingles, where SLOTS are too few to tell."""
+    if 2 * len(shingles) <= SLOTS:
+        return None
+    slots = 1 << (2 * len(shingles) - 1).bit_length()
+    odd = np.bincount((shingles & np.uint64(slots - 1)).astype(np.int64), minlength=slots).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64).tolist()
+
+
 def _sets(batch: pa.RecordBatch) -> list[np.ndarray]:
     return shingle_sets(word_hashes(batch.column("text")))
 
@@ -102,7 +111,7 @@ def _sets(batch: pa.RecordBatch) -> list[np.ndarray]:
 def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Class, size and parity of every row's set; then this task's corpus counters, in slices."""
     counters = np.zeros(1 << COUNTER_BITS, np.int64)
-    names = ["doc_id", "n", "class", "parity", "slice", "counts"]
+    names = ["doc_id", "n", "class", "parity", "wide", "slice", "counts"]
     for batch in steps(batches):
         sets = _sets(batch)
         for s in sets:
@@ -110,12 +119,12 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for band, _ in _bands(len(s)) if len(s) >= 6 else ():
                 np.add.at(counters, _segments(s, spread, band)[0] >> np.uint64(64 - COUNTER_BITS), 1)
         none = pa.nulls(len(sets))
-        columns = [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([_class(s) for s in sets], pa.int64()), _parity(sets), none.cast(pa.int64()), none.cast(pa.binary())]
+        columns = [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([_class(s) for s in sets], pa.int64()), _parity(sets), pa.array(map(_wide_parity, sets), pa.list_(pa.int64())), none.cast(pa.int64()), none.cast(pa.binary())]
         yield pa.RecordBatch.from_arrays(columns, names=names)
     parts = counters.reshape(-1, 1 << SLICE_BITS)
-    none = pa.nulls(len(parts), pa.int64())
+    none, lists = pa.nulls(len(parts), pa.int64()), pa.nulls(len(parts), pa.list_(pa.int64()))
     blobs = pa.array([pa.compress(p.tobytes(), "zstd", asbytes=True) for p in parts], pa.binary())
-    yield pa.RecordBatch.from_arrays([none, none, none, pa.nulls(len(parts), pa.list_(pa.int64())), pa.array(range(len(parts)), pa.int64()), blobs], names=names)
+    yield pa.RecordBatch.from_arrays([none, none, none, lists, lists, pa.array(range(len(parts)), pa.int64()), blobs], names=names)
 
 
 def _slice_sum(table: pa.Table) -> pa.Table:
@@ -190,8 +199,13 @@ def _meetings(table: pa.Table) -> pa.Table:
 def _may_link(a: str, b: str) -> Column:
     """Whether sizes and parities leave room for a similarity of 0.75."""
     differ = reduce(Column.__add__, (F.bit_count(F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i])) for i in range(SLOTS // 64)))
-    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    return (4 * n >= 3 * m) & (4 * m >= 3 * n) & (7 * differ <= n + m)
+    n, m, wide, other = F.col(f"{a}.n"), F.col(f"{b}.n"), F.col(f"{a}.wide"), F.col(f"{b}.wide")
+    slots = F.least(F.size(wide), F.size(other))
+    xor = lambda x, y: x.bitwiseXOR(y)
+    folded = lambda x: F.when(F.size(x) > slots, F.zip_with(F.slice(x, 1, slots), F.slice(x, slots + 1, slots), xor)).otherwise(x)
+    widely = F.aggregate(F.zip_with(folded(wide), folded(other), xor), F.lit(0), lambda total, x: total + F.bit_count(x))
+    told = wide.isNull() | other.isNull() | (7 * widely <= n + m)
+    return (4 * n >= 3 * m) & (4 * m >= 3 * n) & (7 * differ <= n + m) & told
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, folder: str, name: str) -> DataFrame:
@@ -216,7 +230,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, folder: str
             yield batch.select(["one", "other"]).filter(pa.array(good, pa.bool_()))
 
     texts = docs.join(ids, docs["doc_id"].eqNullSafe(F.col("wanted_id")), "left_semi").select("text")
-    sets = stored(texts.mapInArrow(pack, "class long, shingles binary"), folder, f"{name}-sets").dropDuplicates(["class"])
+    sets = stored(texts.mapInArrow(pack, "class long, shingles binary"), folder, f"{name}-sets")
     joined = pairs.join(sets.toDF("one", "a"), "one").join(sets.toDF("other", "b"), "other")
     return stored(joined.select("one", "other", "a", "b").mapInArrow(compare, "one long, other long"), folder, f"{name}-links")
 
@@ -234,21 +248,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     folder = new_run_dir(spark, "near-duplicates")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    survey = stored(docs.mapInArrow(_survey, "doc_id long, n long, class long, parity array<long>, slice long, counts binary"), folder, "survey")
+    survey = stored(docs.mapInArrow(_survey, "doc_id long, n long, class long, parity array<long>, wide array<long>, slice long, counts binary"), folder, "survey")
     rows = survey.where("slice is null").select("doc_id", "n", "class")
     slices = survey.where("slice is not null").select("slice", "counts").groupBy("slice").applyInArrow(_slice_sum, "slice long, counts binary").orderBy("slice").collect()
     if not slices:
         return rows.select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
     counters = np.concatenate([np.frombuffer(r.counts, np.int64) for r in slices])
     counters = np.minimum(counters, (1 << 32) - 1).astype(np.uint32)
-    classes = survey.where("n > 0").groupBy("class").agg(F.min("doc_id").alias("first_id"), F.first("n").alias("n"), F.first("parity").alias("parity"))
+    classes = survey.where("n > 0").groupBy("class").agg(F.min("doc_id").alias("first_id"), F.first("n").alias("n"), F.first("parity").alias("parity"), F.first("wide").alias("wide"))
     classes = stored(classes, folder, "classes")
 
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(counters.sum(dtype=np.int64)) // MERGED)
     signed = docs.mapInArrow(_signed(parts, counters), "part long, n long, m long, signs binary, at binary, classes binary")
     meetings = stored(signed.groupBy("part").applyInArrow(_meetings, "bucket long, class long, hub long, members long"), folder, "meetings")
 
-    known = classes.select("class", "n", "parity")
+    known = classes.select("class", "n", "parity", "wide")
     stars = meetings.where("class != hub").select("class", "hub").distinct()
     stars = stars.join(known.alias("x"), "class").join(known.withColumnRenamed("class", "hub").alias("y"), "hub")
     links = _verified(stars.where(_may_link("x", "y")).select(F.col("hub").alias("one"), F.col("class").alias("other")), docs, classes, folder, "stars")
