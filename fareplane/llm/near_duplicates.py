@@ -14,8 +14,9 @@ similar sets agree on all but that many segments.
 
 Equal sets form one class.  Classes with a common signature are compared: first by the
 parity of their shingles in numbered slots, which never shows more differences than there
-are, and then by the shingles themselves.  A large group of near copies is first
-compared with one of its members; only classes that are still apart meet each other.
+are, and then by the shingles themselves.  The classes
+of a large group are first compared with a few of them; only those that are still apart
+then meet each other.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ COUNTER_BITS, SLICE_BITS = 19, 15
 #: Signatures a task holds before it passes them on, and those merged in one task.
 HELD, MERGED = 2_000_000, 8_000_000
 SLOTS = 1024
+#: Times that each bucket is compared with one of its classes, before all that are still apart are.
+TURNS = 3
 #: Ids (8 bytes each) that may be sent to every executor; more are joined by a shuffle.
 SENT_IDS = 4_000_000
 
@@ -172,7 +175,7 @@ def _signed(parts: int, counters: np.ndarray):
 
 
 def _meetings(table: pa.Table) -> pa.Table:
-    """Classes that share a signature: the bucket, each class in it, and its first class.
+    """Classes that share a signature: the bucket and each class in it.
 
     Buckets with the very same classes are reported once.
     """
@@ -192,20 +195,36 @@ def _meetings(table: pa.Table) -> pa.Table:
     shared = np.flatnonzero(size > 1)
     shared = shared[np.unique(content[shared], return_index=True)[1]]
     at = np.repeat(first[shared], size[shared]) + np.arange(size[shared].sum()) - np.repeat(np.cumsum(size[shared]) - size[shared], size[shared])
-    hub = np.repeat(group[first[shared]], size[shared])
-    return pa.table({"bucket": sign[at].view(np.int64), "class": group[at], "hub": hub, "members": np.repeat(size[shared], size[shared])})
+    return pa.table({"bucket": sign[at].view(np.int64), "class": group[at]})
+
+
+def _differ(a: str, b: str) -> Column:
+    """Slots of different parity, which are never more than the shingles that differ."""
+    return reduce(Column.__add__, (F.bit_count(F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i])) for i in range(SLOTS // 64)))
 
 
 def _may_link(a: str, b: str) -> Column:
     """Whether sizes and parities leave room for a similarity of 0.75."""
-    differ = reduce(Column.__add__, (F.bit_count(F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i])) for i in range(SLOTS // 64)))
     n, m, wide, other = F.col(f"{a}.n"), F.col(f"{b}.n"), F.col(f"{a}.wide"), F.col(f"{b}.wide")
     slots = F.least(F.size(wide), F.size(other))
     xor = lambda x, y: x.bitwiseXOR(y)
     folded = lambda x: F.when(F.size(x) > slots, F.zip_with(F.slice(x, 1, slots), F.slice(x, slots + 1, slots), xor)).otherwise(x)
     widely = F.aggregate(F.zip_with(folded(wide), folded(other), xor), F.lit(0), lambda total, x: total + F.bit_count(x))
     told = wide.isNull() | other.isNull() | (7 * widely <= n + m)
-    return (4 * n >= 3 * m) & (4 * m >= 3 * n) & (7 * differ <= n + m) & told
+    return (4 * n >= 3 * m) & (4 * m >= 3 * n) & (7 * _differ(a, b) <= n + m) & told
+
+
+def _closest(apart: DataFrame, known: DataFrame, turn: int) -> DataFrame:
+    """Pairs that are likely to join components: one for each class and component that it meets.
+
+    Each bucket compares its classes with one of them, another each turn; of all that a
+    class is compared with, the closest by parity is kept.
+    """
+    chosen = F.min_by(F.struct("class", "root"), F.xxhash64("class", "bucket", F.lit(turn)))
+    hubs = apart.groupBy("bucket").agg(chosen.alias("hub"), F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    met = apart.join(hubs, "bucket").where("root != hub.root").select("class", F.col("hub.class").alias("hub"), F.col("hub.root").alias("hub_root")).distinct()
+    near = met.join(known.alias("x"), "class").join(known.withColumnRenamed("class", "hub").alias("y"), "hub").where(_may_link("x", "y"))
+    return near.groupBy("class", "hub_root").agg(F.min_by("hub", _differ("x", "y")).alias("one")).select("one", F.col("class").alias("other"))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, folder: str, name: str) -> DataFrame:
@@ -260,16 +279,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(counters.sum(dtype=np.int64)) // MERGED)
     signed = docs.mapInArrow(_signed(parts, counters), "part long, n long, m long, signs binary, at binary, classes binary")
-    meetings = stored(signed.groupBy("part").applyInArrow(_meetings, "bucket long, class long, hub long, members long"), folder, "meetings")
+    meetings = stored(signed.groupBy("part").applyInArrow(_meetings, "bucket long, class long"), folder, "meetings")
 
     known = classes.select("class", "n", "parity", "wide")
-    stars = meetings.where("class != hub").select("class", "hub").distinct()
-    stars = stars.join(known.alias("x"), "class").join(known.withColumnRenamed("class", "hub").alias("y"), "hub")
-    links = _verified(stars.where(_may_link("x", "y")).select(F.col("hub").alias("one"), F.col("class").alias("other")), docs, classes, folder, "stars")
-
-    roots = components(links)
-    apart = meetings.where("members > 2").join(roots, F.col("class") == F.col("node"), "left").select("bucket", "class", F.coalesce("root", "class").alias("root"))
-    apart = stored(apart, folder, "apart")
+    apart = meetings.withColumn("root", F.col("class"))
+    links = spark.createDataFrame([], "one long, other long")
+    for turn in range(TURNS):
+        found = _verified(_closest(apart, known, turn), docs, classes, folder, f"turn-{turn}")
+        if found.isEmpty():
+            break
+        links = links.union(found)
+        roots = components(links)
+        apart = meetings.join(roots, F.col("class") == F.col("node"), "left").select("bucket", "class", F.coalesce("root", "class").alias("root"))
+        apart = stored(apart, folder, f"apart-{turn}")
     open_ = apart.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("bucket")
     left = apart.join(open_, "bucket", "left_semi").join(known, "class")
     pairs = left.alias("x").join(left.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.class") < F.col("y.class")) & (F.col("x.root") != F.col("y.root")) & _may_link("x", "y"))
