@@ -215,16 +215,16 @@ def _may_link(a: str, b: str) -> Column:
 
 
 def _closest(apart: DataFrame, known: DataFrame, turn: int) -> DataFrame:
-    """Pairs that are likely to join components: one for each class and component that it meets.
+    """Pairs that are likely to join components: one for each class that meets another component.
 
     Each bucket compares its classes with one of them, another each turn; of all that a
     class is compared with, the closest by parity is kept.
     """
     chosen = F.min_by(F.struct("class", "root"), F.xxhash64("class", "bucket", F.lit(turn)))
     hubs = apart.groupBy("bucket").agg(chosen.alias("hub"), F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    met = apart.join(hubs, "bucket").where("root != hub.root").select("class", F.col("hub.class").alias("hub"), F.col("hub.root").alias("hub_root")).distinct()
+    met = apart.join(hubs, "bucket").where("root != hub.root").select("class", F.col("hub.class").alias("hub")).distinct()
     near = met.join(known.alias("x"), "class").join(known.withColumnRenamed("class", "hub").alias("y"), "hub").where(_may_link("x", "y"))
-    return near.groupBy("class", "hub_root").agg(F.min_by("hub", _differ("x", "y")).alias("one")).select("one", F.col("class").alias("other"))
+    return near.groupBy("class").agg(F.min_by("hub", _differ("x", "y")).alias("one")).select("one", F.col("class").alias("other"))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, folder: str, name: str) -> DataFrame:
@@ -288,8 +288,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         found = _verified(_closest(apart, known, turn), docs, classes, folder, f"turn-{turn}")
         if found.isEmpty():
             break
-        links = links.union(found)
-        roots = components(links)
+        roots = components(links.union(found))
+        links = roots.select("node", "root")
         apart = meetings.join(roots, F.col("class") == F.col("node"), "left").select("bucket", "class", F.coalesce("root", "class").alias("root"))
         apart = stored(apart, folder, f"apart-{turn}")
     open_ = apart.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("bucket")
