@@ -21,7 +21,7 @@ from fractions import Fraction
 
 import numpy as np
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareplane.session import ensure_checkpoint_dir
@@ -111,15 +111,20 @@ def _lowest_rows(rows: DataFrame, quotas: dict[int, int], label: str) -> Column:
 def stratified_split(matrix: DataFrame, test_size: float = 0.3, seed: int = 42, label: str = LABEL) -> DataFrame:
     """Adds ``is_test``: an exact, class-preserving, seeded split of every row.
 
-    Rows get frozen ids by checkpointing, so a lost executor recomputes the
-    same ids and the same assignment.
+    A row's place follows from its own values and the seed, however the rows are
+    spread over the cluster.  Rows equal in every column are numbered, since any
+    of them may stand for another.
     """
     ensure_checkpoint_dir(matrix.sparkSession)
-    rows = matrix.withColumn("__rid", F.monotonically_increasing_id()).checkpoint(eager=True)
-    rows = rows.withColumn("__h", F.xxhash64(F.lit(seed), F.col("__rid")))
+    copies = Window.partitionBy(*matrix.columns).orderBy(F.lit(0))
+    rows = matrix.withColumn("__copy", F.row_number().over(copies))
+    rows = rows.withColumns({
+        "__h": F.xxhash64(F.lit(seed), *matrix.columns, "__copy"),
+        "__rid": F.xxhash64(F.lit(seed + 1), *matrix.columns, "__copy"),
+    }).drop("__copy").checkpoint(eager=True)
     counts = {r[label]: r["count"] for r in rows.groupBy(label).count().collect()}
     quotas = test_quotas(counts, test_size)
-    return rows.withColumn("is_test", _lowest_rows(rows, quotas, label)).drop("__h")
+    return rows.withColumn("is_test", _lowest_rows(rows, quotas, label)).drop("__h", "__rid")
 
 
 def split_summary(split: DataFrame, label: str = LABEL) -> DataFrame:

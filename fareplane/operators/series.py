@@ -5,30 +5,23 @@ codes and dates forming their own series.  Within a series rows are ordered
 by snapshot_date, scrape_ts and price_usd, ascending with nulls last; rows
 tied on all three have equal prices, so they are interchangeable.
 
-The series key includes the departure day, so even the busiest route splits
-into one window partition per departure.  Ordered functions (previous rows,
-rolling minimum, minimum of all earlier rows) use one Spark window, unless a
-1% sample shows a single flight larger than ``SERIES_TASK_BUDGET`` rows: then
-the range-split scan of ``series_split`` cuts that flight across many tasks.
-Whole-series summaries are plain aggregations that combine map-side.
+Ordered functions (previous rows, rolling minimum, minimum of all earlier rows)
+work in two steps: a window inside each snapshot day of a series, and one over
+its days, which hold a few values each.  So a series that grows with the table, such
+as the rows without a departure date, is never sorted in one task.  Whole-series
+summaries are plain aggregations that combine map-side.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SERIES_KEY = ("origin", "dest", "depart_date")
 SERIES_ORDER = ("snapshot_date", "scrape_ts", "price_usd")
 
-# Rows of one flight that a single task may sort and scan.
-SERIES_TASK_BUDGET = 5_000_000
-_SAMPLE = 0.01
-
-
-def series_window() -> Window:
-    return Window.partitionBy(*SERIES_KEY).orderBy(*[F.col(c).asc_nulls_last() for c in SERIES_ORDER])
-
 
 def _order_struct(*cols: str):
     """A struct whose natural ordering is the series order with nulls last."""
@@ -38,58 +31,58 @@ def _order_struct(*cols: str):
     return F.struct(*fields)
 
 
-def largest_series_estimate(fact: DataFrame, fraction: float = _SAMPLE, seed: int = 7) -> int:
-    """Rows of the largest flight series, estimated from a sample of the key columns."""
-    top = (
-        fact.select(*SERIES_KEY).sample(fraction=fraction, seed=seed)
-        .groupBy(*SERIES_KEY).count().agg(F.max("count").alias("m")).collect()[0].m
-    )
-    return int((top or 0) / fraction)
-
-
-def choose_strategy(fact: DataFrame, strategy: str = "auto", budget: int = SERIES_TASK_BUDGET) -> str:
-    if strategy != "auto":
-        return strategy
-    return "split" if largest_series_estimate(fact) > budget else "window"
-
-
-def with_previous(fact: DataFrame, strategy: str = "auto") -> DataFrame:
+def with_previous(fact: DataFrame) -> DataFrame:
     """Adds ``prev1_price``, ``prev2_price``, ``prev1_day`` and ``prev_min`` in series order.
 
-    ``prev_min`` is the minimum price of all earlier rows.  ``strategy`` is
-    'window', 'split' (see ``series_split``) or 'auto'.
+    ``prev_min`` is the minimum price of all earlier rows.  The last two prices and
+    the minimum of earlier days are carried into each day's first rows.
     """
-    if choose_strategy(fact, strategy) == "split":
-        from fareplane.operators.series_split import previous_rows
-
-        return previous_rows(fact)
-    w = series_window()
-    return fact.select(
+    day_key = (*SERIES_KEY, "snapshot_date")
+    in_day = Window.partitionBy(*day_key).orderBy(*[F.col(c).asc_nulls_last() for c in ("scrape_ts", "price_usd")])
+    rows = fact.withColumns({
+        "__place": F.row_number().over(in_day),
+        "__lag1": F.lag("price_usd", 1).over(in_day),
+        "__lag2": F.lag("price_usd", 2).over(in_day),
+        "__low": F.min("price_usd").over(in_day.rowsBetween(Window.unboundedPreceding, -1)),
+    })
+    last = F.max_by(F.struct(F.col("price_usd").alias("one"), F.col("__lag1").alias("two"), F.col("__place").alias("n")), "__place")
+    by_day = Window.partitionBy(*SERIES_KEY).orderBy(F.col("snapshot_date").asc_nulls_last())
+    earlier = rows.groupBy(*day_key).agg(last.alias("last"), F.min("price_usd").alias("low"))
+    earlier = earlier.select(
+        *[F.col(c).alias(f"__{c}") for c in day_key],
+        F.lag("last.one").over(by_day).alias("__one"),
+        F.when(F.lag("last.n").over(by_day) > 1, F.lag("last.two").over(by_day)).otherwise(F.lag("last.one", 2).over(by_day)).alias("__two"),
+        F.lag("snapshot_date").over(by_day).alias("__day"),
+        F.min("low").over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("__before"),
+    )
+    joined = rows.join(earlier, reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"__{c}")) for c in day_key)))
+    place = F.col("__place")
+    return joined.select(
         *fact.columns,
-        F.lag("price_usd", 1).over(w).alias("prev1_price"),
-        F.lag("price_usd", 2).over(w).alias("prev2_price"),
-        F.lag("snapshot_date", 1).over(w).alias("prev1_day"),
-        F.min("price_usd").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("prev_min"),
+        F.when(place == 1, F.col("__one")).otherwise(F.col("__lag1")).alias("prev1_price"),
+        F.when(place == 1, F.col("__two")).when(place == 2, F.col("__one")).otherwise(F.col("__lag2")).alias("prev2_price"),
+        F.when(place == 1, F.col("__day")).otherwise(F.col("snapshot_date")).alias("prev1_day"),
+        F.least("__low", "__before").alias("prev_min"),
     )
 
 
-def rolling_3obs_min(fact: DataFrame, strategy: str = "auto") -> DataFrame:
+def rolling_3obs_min(fact: DataFrame) -> DataFrame:
     """Lowest price over each row and the two rows before it in its series.
 
     The frame is three observations, not three days.
     """
     cols = ("snapshot_date", "origin", "dest", "depart_date", "scrape_ts", "price_usd")
-    prev = with_previous(fact.select(*cols), strategy)
+    prev = with_previous(fact.select(*cols))
     return prev.select(*cols, F.least("price_usd", "prev1_price", "prev2_price").alias("rolling_3d_min"))
 
 
-def buy_wait_features(fact: DataFrame, strategy: str = "auto") -> DataFrame:
+def buy_wait_features(fact: DataFrame) -> DataFrame:
     """Lead time, gap above the rolling three-observation minimum, and the buy label.
 
     The label is 1 when the price is at or below that minimum, so the first
     row of every series is a buy.
     """
-    rolled = rolling_3obs_min(fact, strategy)
+    rolled = rolling_3obs_min(fact)
     return rolled.select(
         "snapshot_date", "origin", "dest", "depart_date",
         F.datediff("depart_date", "snapshot_date").alias("lead_time_days"),
@@ -105,10 +98,10 @@ def order_features(features: DataFrame) -> DataFrame:
     )
 
 
-def series_price_changes(fact: DataFrame, strategy: str = "auto") -> DataFrame:
+def series_price_changes(fact: DataFrame) -> DataFrame:
     """Change of each price from the previous observation of the same flight."""
     cols = ("origin", "dest", "depart_date", "snapshot_date", "scrape_ts", "price_usd")
-    prev = with_previous(fact.select(*cols), strategy)
+    prev = with_previous(fact.select(*cols))
     return prev.select(
         "origin", "dest", "depart_date", "snapshot_date",
         F.col("price_usd").cast("double").alias("price_usd"),
@@ -118,7 +111,7 @@ def series_price_changes(fact: DataFrame, strategy: str = "auto") -> DataFrame:
     )
 
 
-def price_drop_alerts(fact: DataFrame, strategy: str = "auto") -> DataFrame:
+def price_drop_alerts(fact: DataFrame) -> DataFrame:
     """Rows whose positive price is strictly below every earlier price of their flight.
 
     "Earlier" means strictly earlier in the series order, so copies of one
@@ -133,7 +126,7 @@ def price_drop_alerts(fact: DataFrame, strategy: str = "auto") -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"))
     )
     alerts = (
-        with_previous(distinct_obs, strategy)
+        with_previous(distinct_obs)
         .withColumnRenamed("prev_min", "previous_min")
         .where(F.col("price_usd") < F.col("previous_min"))
     )

@@ -7,7 +7,7 @@ rewrites only the days it touches, with dynamic partition overwrite:
   with the stored rows of the snapshot days it touches; per fare key the
   line with the greatest ``row_id`` wins.  The merged days are written to a
   staging folder before they replace their partitions, so the write never
-  reads the files it replaces.  A ledger of merged landing days makes a
+  reads the files it replaces.  A ledger of merged files makes a
   re-run a no-op.
 * fact refresh: each batch of snapshot days is rebuilt from raw.fares and
   replaces exactly those days.
@@ -42,13 +42,7 @@ def _day_text(c: str):
     return F.date_format(F.col(c), "yyyy-MM-dd")
 
 
-def merged_landing_days(spark: SparkSession, ledger: str) -> set[str]:
-    if not exists(spark, ledger):
-        return set()
-    return {r.landing_day for r in spark.read.parquet(ledger).select("landing_day").distinct().collect()}
-
-
-def merge_silver_batch(lines: DataFrame, silver_path: str, ledger: str, days: list[str],
+def merge_silver_batch(lines: DataFrame, silver_path: str, ledger: str,
                        load_ts: dt.datetime | None = None) -> None:
     """Clean one batch of landing days and upsert it into silver by fare key.
 
@@ -73,24 +67,25 @@ def merge_silver_batch(lines: DataFrame, silver_path: str, ledger: str, days: li
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(
             silver_path
         )
-    spark.createDataFrame([(d,) for d in days], "landing_day string").write.mode("append").parquet(ledger)
+    lines.select("src_file").distinct().write.mode("append").parquet(ledger)
 
 
 def merge_landing_days(bronze: DataFrame, silver_path: str, days_per_batch: int = 60) -> int:
-    """Merge every not-yet-merged landing day into silver, oldest first, in batches.
+    """Merge every file that is not yet merged into silver, by landing day, in batches.
 
-    Returns the number of batches merged.  Lines without a landing day go
-    with the last batch.
+    A file that arrives late in a merged day is merged by the next call.  Returns the
+    number of batches merged.  Lines without a landing day go with the last batch.
     """
     spark = bronze.sparkSession
-    ledger = f"{silver_path}_merged_days"
+    ledger = f"{silver_path}_merged_files"
+    if exists(spark, ledger):
+        bronze = bronze.join(spark.read.parquet(ledger).distinct(), "src_file", "left_anti").select(bronze.columns)
     lines = bronze.withColumn("__landing", F.coalesce(F.date_format(landing_day(), "yyyy-MM-dd"), F.lit("~")))
     days = sorted(r["__landing"] for r in lines.select("__landing").distinct().collect())
-    todo = [d for d in days if d not in merged_landing_days(spark, ledger)]
-    batches = [todo[i:i + days_per_batch] for i in range(0, len(todo), days_per_batch)]
+    batches = [days[i:i + days_per_batch] for i in range(0, len(days), days_per_batch)]
     for batch in batches:
         part = lines.where(F.col("__landing").isin(batch)).drop("__landing")
-        merge_silver_batch(part, silver_path, ledger, batch)
+        merge_silver_batch(part, silver_path, ledger)
     return len(batches)
 
 
@@ -101,20 +96,24 @@ def silver_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(silver_path).select(*SILVER_MERGE_COLUMNS)
 
 
-def replace_fact_days(fact_rows: DataFrame, fact_path: str) -> None:
-    """Replace the fact rows of exactly the snapshot days present in ``fact_rows``."""
-    fact_rows.withColumn(PART, _day_text("snapshot_date")).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy(PART).parquet(fact_path)
+def replace_fact_days(fact_rows: DataFrame, fact_path: str, days: set[str | None] = frozenset()) -> None:
+    """Replace the fact rows of the snapshot days in ``fact_rows``, and empty the other ``days``."""
+    rows = fact_rows.withColumn(PART, _day_text("snapshot_date"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(fact_path)
+    gone = {d for d in days if d} - {r[PART] for r in rows.select(PART).distinct().collect()} if days else ()
+    for day in sorted(gone):
+        fact_rows.limit(0).write.mode("overwrite").parquet(f"{fact_path}/{PART}={day}")
 
 
 def refresh_fact_by_month(raw: DataFrame, fact_path: str) -> int:
     """Rebuild the fact one calendar month of snapshot days at a time (null days alone)."""
-    fact = marts.fact_from_raw(raw).withColumn("__month", F.date_format("snapshot_date", "yyyy-MM"))
-    months = sorted((r["__month"] for r in fact.select("__month").distinct().collect()), key=lambda m: (m is None, m))
+    days = [r.snapshot_date for r in raw.select("snapshot_date").distinct().collect()]
+    months = sorted({d and d.replace(day=1) for d in days}, key=lambda m: (m is None, m))
     for m in months:
-        cond = F.col("__month").isNull() if m is None else (F.col("__month") == m)
-        replace_fact_days(fact.where(cond).drop("__month"), fact_path)
+        day = F.col("snapshot_date")
+        within = day.isNull() if m is None else (day >= F.lit(m)) & (day < F.add_months(F.lit(m), 1))
+        own = {str(d) for d in days if d and d.replace(day=1) == m}
+        replace_fact_days(marts.fact_from_raw(raw.where(within)), fact_path, own)
     return len(months)
 
 

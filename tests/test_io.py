@@ -144,3 +144,13 @@ def test_backfill_run_stops_at_its_first_bad_reply(spark):
     assert sorted((r.run_id, r.run_date.day, r.records) for r in counts.collect()) == [(1, 1, 2), (2, 3, 1)]
     assert [r.run_id for r in failed.collect()] == [1]
     assert sorted(str(r.dt) for r in spark.read.text(root).select("dt").distinct().collect()) == ["2026-01-01", "2026-01-03"]
+
+
+def test_day_landed_again_without_rows_is_empty(spark):
+    for fmt in ("csv", "json", "text"):
+        root = tempfile.mkdtemp(prefix="days-") + "/days"
+        rows = spark.createDataFrame([("2026-01-01", "a"), ("2026-01-02", "b")], "dt string, value string")
+        sinks.write_day_folders(rows, root, fmt)
+        sinks.write_day_folders(rows.where("dt > '2026-01-01'").replace("b", "c"), root, fmt, covered=rows.select("dt"))
+        reader = spark.read.schema("value string, dt string").option("header", True).format(fmt)
+        assert [r.value for r in reader.load(root).collect()] == ["c"]

@@ -20,14 +20,20 @@ def test_split_is_exact_and_reproducible(spark):
         (F.col("id") % 7).cast("double").alias("lead_time_days"), F.lit(0.0).alias("delta_from_3d_min"),
         F.lit(1.0).alias("price_usd"), F.when(F.col("id") % 3 == 0, 1).otherwise(0).alias("label"),
     )
-    # Whole-row copies share everything but their frozen row id.
+    # Whole-row copies may stand for each other.
     rows = rows.unionByName(rows.limit(400))
     a = model.stratified_split(rows, seed=42)
     counts = {r.label: (r.rows, r.test_rows) for r in model.split_summary(a).collect()}
     quotas = model.test_quotas({k: v[0] for k, v in counts.items()})
     assert {k: v[1] for k, v in counts.items()} == quotas
-    b = model.stratified_split(rows, seed=42)
-    assert a.where("is_test").count() == b.where("is_test").count()
+    b = model.stratified_split(rows.repartition(9, "lead_time_days"), seed=42)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_split_does_not_depend_on_partitions(spark):
+    rows = spark.range(3000).selectExpr("double(id) lead_time_days", "0D delta_from_3d_min", "1D price_usd", "int(id % 4 = 0) label")
+    picked = lambda r: {x.lead_time_days for x in model.stratified_split(r).where("is_test").collect()}
+    assert picked(rows.repartition(4)) == picked(rows.repartition(9))
 
 
 def test_empty_input_is_an_error(spark):

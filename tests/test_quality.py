@@ -5,21 +5,18 @@ import datetime as dt
 from fareplane.operators import quality
 
 
-def test_missing_columns_reported_in_contract_order(spark):
-    df = spark.createDataFrame([("JFK", "LAX")], ["origin", "dest"])
-    report = quality.validate(df)
-    assert not report["ok"]
-    assert any(i.startswith("missing_required_columns") for i in report["issues"])
-    assert "['snapshot_date', 'depart_date', 'price_usd']" in report["issues"][0]
-
-
-def test_zero_price_is_an_issue(spark):
-    df = spark.createDataFrame(
-        [("2026-01-01", "JFK", "LAX", "2026-02-01", 0, "2026-01-01T00:00:00")],
-        "snapshot_date string, origin string, dest string, depart_date string, price_usd int, load_ts string",
-    )
-    report = quality.validate(df)
-    assert report["issues"] == ["price_usd_non_positive_rows: 1"]
+def test_issues_come_in_a_fixed_order(spark):
+    # A table without prices, with a half-empty key column and a cabin that is not accepted.
+    rows = [("2026-05-02", "KVO", None, "2026-08-01", "suite"), ("2026-05-03", "KVO", "XAR", "2026-08-01", "first")]
+    df = spark.createDataFrame(rows, "snapshot_date string, origin string, dest string, depart_date string, cabin string")
+    issues = quality.validate(df)["issues"]
+    assert issues == ["missing_required_columns: ['price_usd']", "null_rate_too_high: dest=0.500 > 0.000", "invalid_cabin_values: ['suite']"]
+
+
+def test_refunds_and_free_fares_are_counted_together(spark):
+    df = spark.createDataFrame([(float(p),) for p in (-5, 0, 0, 0.01, 80)], "price_usd double").selectExpr(
+        "date'2026-05-02' snapshot_date", "'KVO' origin", "'XAR' dest", "date'2026-08-01' depart_date", "price_usd")
+    assert quality.validate(df)["issues"] == ["price_usd_non_positive_rows: 3"]
 
 
 def test_empty_table_reports_only_row_count(spark):

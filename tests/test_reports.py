@@ -155,31 +155,19 @@ def test_results_do_not_depend_on_partitioning(spark, tables_dir):
     assert one == many
 
 
-@pytest.mark.parametrize("op", ["rolling_3obs_min", "series_price_changes", "price_drop_alerts"])
-def test_split_scan_equals_window(spark, tables_dir, op):
-    from fareplane.sources.tables import read_table
-
-    fact = marts.fact_from_raw(read_table(spark, tables_dir, "raw_fares"))
-    fn = getattr(series, op)
-    by_window = sorted((tuple(r) for r in fn(fact, strategy="window").collect()), key=str)
-    by_split = sorted((tuple(r) for r in fn(fact, strategy="split").collect()), key=str)
-    assert by_window == by_split
-
-
-def test_one_huge_flight_is_cut_across_tasks(spark):
-    from fareplane.operators import series_split
-
-    # One flight holds almost every row; a few other flights sit around it.
-    rows = [(D(2026, 1, 1) + dt.timedelta(days=i // 50), "H", "X", D(2026, 9, 1), Decimal(100 + (i * 37) % 90),
-             TS(2026, 1, 1) + dt.timedelta(minutes=i), None, None, None) for i in range(6000)]
-    rows += [(D(2026, 1, 2), "A", "B", D(2026, 3, 1), Decimal(50 + i), None, None, None, None) for i in range(5)]
+def test_previous_rows_of_a_series_that_holds_most_rows(spark):
+    # Most rows have no departure date and so form one series; some days hold one row, some many.
+    days = [D(2026, 1, 1) + dt.timedelta(days=i * i // 400) for i in range(600)]
+    rows = [(day, "H", "X", None, Decimal(100 + (i * 37) % 90), TS(2026, 1, 1) + dt.timedelta(minutes=i), None, None, None) for i, day in enumerate(days)]
+    rows += [(D(2026, 1, 2 + i), "A", "B", D(2026, 3, 1), Decimal(50 - i), None, None, None, None) for i in range(5)]
     fact = marts.fact_from_raw(raw(spark, rows))
-    out = series_split.previous_rows(fact, partitions=8)
-    per_task = out.rdd.glom().map(len).collect()
-    assert sum(per_task) == 6005 and max(per_task) < 6005 // 2
-    by_window = sorted((tuple(r) for r in series.rolling_3obs_min(fact, strategy="window").collect()), key=str)
-    by_split = sorted((tuple(r) for r in series.rolling_3obs_min(fact, strategy="split").collect()), key=str)
-    assert by_window == by_split
+    found = {(r.origin, r.snapshot_date, r.scrape_ts): r for r in series.with_previous(fact).collect()}
+    assert len(found) == 605
+    for own in (rows[:600], rows[600:]):
+        for i, r in enumerate(own):
+            got, before = found[r[1], r[0], r[5]], [x[4] for x in own[:i]]
+            assert (got.prev1_price, got.prev2_price) == (before[-1] if i else None, before[-2] if i > 1 else None)
+            assert (got.prev1_day, got.prev_min) == (own[i - 1][0] if i else None, min(before, default=None))
 
 
 def test_published_staging_view_equals_the_operator(spark, tables_dir):
@@ -194,12 +182,3 @@ def test_published_staging_view_equals_the_operator(spark, tables_dir):
     assert view.schema == op.schema
     assert view.exceptAll(op).count() == 0 and op.exceptAll(view).count() == 0
     assert len(built["tests"].collect()) == 12
-
-
-def test_auto_strategy_switches_on_a_flight_over_budget(spark, tables_dir):
-    from fareplane.sources.tables import read_table
-
-    fact = marts.fact_from_raw(read_table(spark, tables_dir, "raw_fares"))
-    assert series.choose_strategy(fact, "auto") == "window"
-    assert series.choose_strategy(fact, "auto", budget=0) == "split"
-    assert series.largest_series_estimate(fact) < series.SERIES_TASK_BUDGET
