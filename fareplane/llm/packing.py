@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareplane.llm.tokens import BARE_PIECES, PieceStore
+from fareplane.llm.tokens import BARE_PIECES, piece_store
 from fareplane.llm.words import steps
 
 #: Examples that wait for a place at once.
@@ -32,6 +32,10 @@ SCHEMA = (
 )
 
 
+def id_bytes(ids: list[int]) -> bytes:
+    return np.array(ids, "<u4").tobytes()
+
+
 class Packer:
     """Fills sequences from a pool of examples; pieces collect in ``rows``."""
 
@@ -122,7 +126,7 @@ def pack(
         raise ValueError("every limit must be at least 1")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = PieceStore(tokenizer_file, BARE_PIECES, lambda ids: np.array(ids, "<u4").tobytes())
+        store = piece_store(tokenizer_file, BARE_PIECES, id_bytes)
         end = np.array([end_id], "<u4").tobytes()
         packer = Packer(limits, TaskContext.get().partitionId() << 40)
 

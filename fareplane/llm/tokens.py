@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,12 @@ class PieceStore(dict):
         return [list(map(self.__getitem__, one)) for one in split]
 
 
+@lru_cache(maxsize=2)
+def piece_store(tokenizer_file: str, pieces: re.Pattern, keep: Callable[[list[int]], object]) -> PieceStore:
+    """The store that all tasks of one worker process share."""
+    return PieceStore(tokenizer_file, pieces, keep)
+
+
 def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 1024) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens).
 
@@ -64,7 +71,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 1024) -> Dat
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = PieceStore(tokenizer_file, SPACED_PIECES, len)
+        store = piece_store(tokenizer_file, SPACED_PIECES, len)
         for batch in steps(batches):
             sums = [sum(x) for x in store.lookup(batch.column("text").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_bytes"), pa.array(sums, pa.int64())], names=["doc_id", "n_bytes", "n_tokens"])
