@@ -73,9 +73,12 @@ class Packer:
 
     def fill(self, keep: int) -> None:
         """Make sequences until at most ``keep`` examples wait."""
-        while len(self.examples) > keep:
-            need = np.array([(len(ids) // 4 - start, 1, (len(ids) // 4 - start) * loss) for _, ids, start, loss in self.examples], float)
-            free, waits, parts = self.limits.copy(), np.ones(len(need), bool), []
+        if len(self.examples) <= keep:
+            return
+        need = np.array([(len(ids) // 4 - start, 1, (len(ids) // 4 - start) * loss) for _, ids, start, loss in self.examples], float)
+        waits = np.ones(len(need), bool)
+        while waits.sum() > keep:
+            free, parts = self.limits.copy(), []
             while free[0] > 0 and free[1] > 0 and waits.any():
                 fits = waits & (need <= free).all(axis=1)
                 if fits.any():
@@ -97,7 +100,7 @@ class Packer:
                     self.examples[best] = (doc_id, ids, start + take, loss)
                     need[best] -= (take, 0, take * loss)
             self._close(parts)
-            self.examples = [x for x, w in zip(self.examples, waits.tolist(), strict=True) if w]
+        self.examples = [x for x, w in zip(self.examples, waits.tolist(), strict=True) if w]
 
 
 def pack(
