@@ -32,7 +32,3 @@ def rounded_mean(name: str) -> Column:
     return F.expr(
         f"CASE WHEN {n} > 0 THEN CAST(signum({c}) * ((2 * abs({c}) + {n}) div (2 * {n})) AS DOUBLE) / 100 END"
     ).alias(name)
-
-
-def drop_parts(df, *names: str):
-    return df.drop(*[f"{x}__{s}" for x in names for s in ("c", "n")])

@@ -202,19 +202,19 @@ def lead_time_price_curve(fact: DataFrame) -> DataFrame:
 def route_month_trends(fact: DataFrame, dates: DataFrame) -> DataFrame:
     """Monthly fare level per route, through the date dimension.
 
-    The date dimension has one row per calendar day, so adaptive execution
-    measures it at run time and broadcasts it when it is small; beyond the
-    broadcast threshold the join stays a shuffle join.
+    Fares are first summed by day and route, so that the join meets one row for each.
     """
-    joined = fact.join(dates.select("date_day", "year", "month"), "date_day", "inner")
+    low, high = F.min(F.col(PRICE)).cast("double"), F.max(F.col(PRICE)).cast("double")
+    daily = fact.groupBy("date_day", "origin", "dest").agg(
+        *mean_parts(F.col(PRICE), "avg_price_usd"), low.alias("low"), high.alias("high"), F.count(F.lit(1)).alias("fares")
+    )
     keys = ("year", "month", "origin", "dest")
     return (
-        joined.groupBy(*keys)
+        daily.join(dates.select("date_day", "year", "month"), "date_day")
+        .groupBy(*keys)
         .agg(
-            *mean_parts(F.col(PRICE), "avg_price_usd"),
-            F.min(F.col(PRICE)).cast("double").alias("min_price_usd"),
-            F.max(F.col(PRICE)).cast("double").alias("max_price_usd"),
-            F.count(F.lit(1)).alias("n"),
+            *[F.sum(c).alias(c) for c in ("avg_price_usd__c", "avg_price_usd__n")],
+            F.min("low").alias("min_price_usd"), F.max("high").alias("max_price_usd"), F.sum("fares").alias("n"),
         )
         .select(*keys, rounded_mean("avg_price_usd"), "min_price_usd", "max_price_usd", "n")
     )

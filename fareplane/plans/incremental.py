@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from fareplane.operators import clean, marts
 from fareplane.plans.silver import SILVER_ROWS_SQL
 from fareplane.plans.sql_parts import FACT_FARES_SQL
-from fareplane.plans.warehouse import landing_day
+from fareplane.plans.warehouse import landed_between, landing_day
 from fareplane.session import new_run_dir
 from fareplane.sources.files import exists
 from fareplane.sources.tables import BRONZE_QUOTES, RAW_FARES, read_table
@@ -70,22 +70,24 @@ def merge_silver_batch(lines: DataFrame, silver_path: str, ledger: str,
     lines.select("src_file").distinct().write.mode("append").parquet(ledger)
 
 
-def merge_landing_days(bronze: DataFrame, silver_path: str, days_per_batch: int = 60) -> int:
+def merge_landing_days(bronze: DataFrame, silver_path: str, days_per_batch: int = 30) -> int:
     """Merge every file that is not yet merged into silver, by landing day, in batches.
 
     A file that arrives late in a merged day is merged by the next call.  Returns the
-    number of batches merged.  Lines without a landing day go with the last batch.
+    number of batches merged.  Lines without a landing day are a batch of their own.
+    The range of days reaches the scan, which skips the rest of the table.
     """
     spark = bronze.sparkSession
     ledger = f"{silver_path}_merged_files"
     if exists(spark, ledger):
         bronze = bronze.join(spark.read.parquet(ledger).distinct(), "src_file", "left_anti").select(bronze.columns)
-    lines = bronze.withColumn("__landing", F.coalesce(F.date_format(landing_day(), "yyyy-MM-dd"), F.lit("~")))
-    days = sorted(r["__landing"] for r in lines.select("__landing").distinct().collect())
-    batches = [days[i:i + days_per_batch] for i in range(0, len(days), days_per_batch)]
+    found = [r.day for r in bronze.select(landing_day().alias("day")).distinct().collect()]
+    days = sorted(d for d in found if d)
+    batches = [landed_between(days[i], days[i:i + days_per_batch][-1]) for i in range(0, len(days), days_per_batch)]
+    if None in found:
+        batches.append(landing_day().isNull())
     for batch in batches:
-        part = lines.where(F.col("__landing").isin(batch)).drop("__landing")
-        merge_silver_batch(part, silver_path, ledger)
+        merge_silver_batch(bronze.where(batch), silver_path, ledger)
     return len(batches)
 
 

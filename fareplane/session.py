@@ -49,8 +49,8 @@ def build_session(
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
-    Read from ``spark.checkpoint.dir``; when unset, a private folder is made
-    and registered as the checkpoint folder of this session.
+    Read from ``spark.checkpoint.dir``; when unset, a local session makes
+    a private folder and registers it, and a session on a cluster is refused.
     """
     configured = spark.conf.get(WORK_DIR_CONF, None)
     if configured:
@@ -59,6 +59,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError(f"set {WORK_DIR_CONF} to a folder that all executors share")
     private = tempfile.mkdtemp(prefix="fareplane-")
     sc.setCheckpointDir(private)
     return sc.getCheckpointDir().rstrip("/")

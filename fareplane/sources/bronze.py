@@ -89,7 +89,10 @@ def read_csv_group(spark: SparkSession, paths: list[str], header: list[str]) ->
 
 
 def read_jsonl(spark: SparkSession, root: str) -> DataFrame | None:
-    """All ``*.jsonl`` files below ``root`` with every value kept as text."""
+    """All ``*.jsonl`` files below ``root`` with every value kept as text.
+
+    A line that is not JSON keeps its text in ``malformed_line``.
+    """
     try:
         df = (
             spark.read.option("recursiveFileLookup", "true")
@@ -101,9 +104,7 @@ def read_jsonl(spark: SparkSession, root: str) -> DataFrame | None:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
-    df = df.toDF(*[standard_name(c) for c in df.columns])
-    if "_corrupt_record" in df.columns:
-        df = df.drop("_corrupt_record")
+    df = df.toDF(*["malformed_line" if c == "_corrupt_record" else standard_name(c) for c in df.columns])
     return _with_landing_order(df)
 
 

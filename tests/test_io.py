@@ -4,10 +4,12 @@ import datetime as dt
 import os
 import tempfile
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from fareplane import session
 from fareplane.contract import RAW_FARES_SCHEMA
 from fareplane.plans import landing, silver, warehouse
 from fareplane.sources import bronze, files, raw_csv, sinks
@@ -120,12 +122,35 @@ def test_snapshot_relanding_keeps_last_reply_per_day(spark):
             (6, dt.date(2026, 1, 3), dt.datetime(2026, 4, 30, 5), "[]")]
     bodies = spark.createDataFrame(rows, "body_id bigint, run_date date, fetched_at timestamp, body string")
     root = tempfile.mkdtemp(prefix="snap-")
-    landing.land_in_fetch_order(bodies, root, batch_days=1)
+    landing.land_in_fetch_order(bodies, root)
     got = sorted((r.run_date.day, r.body_id, r.pos) for r in landing.read_relanded(spark, root).collect())
     assert got == [(1, 2, 0), (2, 3, 0)]
-    landing.land_in_fetch_order(bodies.where("body_id >= 4"), root, batch_days=1)
+    landing.land_in_fetch_order(bodies.where("body_id >= 4"), root)
     again = sorted((r.run_date.day, r.body_id, r.pos) for r in landing.read_relanded(spark, root).collect())
     assert again == got
+    # Stopped after any reply and started again from it, the days end up the same.
+    for stop in (2, 3, 5):
+        part = tempfile.mkdtemp(prefix="snap-")
+        landing.land_in_fetch_order(bodies.where(f"body_id <= {stop}"), part)
+        landing.land_in_fetch_order(bodies.where(f"body_id >= {stop}"), part)
+        assert sorted((r.run_date.day, r.body_id, r.pos) for r in landing.read_relanded(spark, part).collect()) == got
+
+
+def test_malformed_json_line_keeps_its_text(spark):
+    root = tempfile.mkdtemp(prefix="landed-")
+    write(f"{root}/a.jsonl", '{"origin": "ATL"}\n{"origin": \n')  # the second line is cut off on purpose
+    assert {(r.origin, r.malformed_line) for r in bronze.read_bronze(spark, root).collect()} == {("ATL", None), (None, '{"origin": ')}
+
+
+def test_cluster_without_shared_folder_is_refused():
+    context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        session.shared_dir(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_newest_day_bounds_reach_the_scan(spark, tables_dir, capsys):
+    warehouse.latest_partition_scan(spark, tables_dir).explain("formatted")
+    assert "GreaterThanOrEqual(src_file,dt=" in capsys.readouterr().out
 
 
 def test_backfill_run_stops_at_its_first_bad_reply(spark):
