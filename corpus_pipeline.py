@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to ``documents`` and return the packed pieces."""
+    """Apply all stages to ``documents`` and return the packed pieces with their token ids."""
     folder = new_run_dir(spark, "corpus")
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES, 1):

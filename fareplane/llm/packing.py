@@ -11,7 +11,6 @@ powers of two, which need no padding.
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,11 +22,11 @@ from pyspark.sql import functions as F
 from fareplane.llm.tokens import BARE_PIECES, piece_store
 from fareplane.llm.words import steps
 
-#: Examples that wait for a place at once.
-POOL = 1024
+#: Examples that wait for a place at once, and pieces that leave a task at once.
+POOL, PASSED_ON = 1024, 1024
 
 SCHEMA = (
-    "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long,"
+    "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long,"
     " sequence_length long, loss_tokens long"
 )
 
@@ -66,8 +65,8 @@ class Packer:
                 take = min(n, size - offset)
                 if take < n:
                     parts.append((doc_id, ids, start + take, n - take, loss))
-                crc = zlib.crc32(ids[4 * start : 4 * (start + take)])
-                self.rows.append((doc_id, start, take, crc, len(ids) // 4, self.next_id, offset, size, take * loss))
+                own = ids[4 * start : 4 * (start + take)]
+                self.rows.append((doc_id, start, take, own, len(ids) // 4, self.next_id, offset, size, take * loss))
                 offset += take
             self.next_id += 1
 
@@ -119,8 +118,9 @@ def pack(
     ``max_tokens`` tokens, ``max_segments`` pieces or ``max_loss_tokens`` tokens
     that bear loss (the tokens of rows where the boolean column ``loss`` is true;
     without it, or where it is null, all do).  Each id lies in exactly one piece.
-    ``start`` counts the ids of the document before the piece, ``offset`` those of
-    the sequence.  Repeated rows are packed each, a null doc_id stays null, and no
+    ``ids`` holds the piece's ids as little-endian 32-bit numbers; a sequence is the
+    ids of its pieces in order of ``offset``.  ``start`` counts the ids of the document
+    before the piece, ``offset`` those of the sequence.  Repeated rows are packed each, a null doc_id stays null, and no
     rows give no pieces.  ``tokenizer_file`` must exist on every executor; its
     tokens must not cross white space.
     """
@@ -133,10 +133,14 @@ def pack(
         end = np.array([end_id], "<u4").tobytes()
         packer = Packer(limits, TaskContext.get().partitionId() << 40)
 
-        def made() -> pa.RecordBatch:
-            columns = list(zip(*packer.rows, strict=True)) or [()] * 9
-            packer.rows = []
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=[f.split()[0] for f in SCHEMA.split(", ")])
+        fields = [f.split() for f in SCHEMA.split(", ")]
+
+        def made() -> Iterator[pa.RecordBatch]:
+            rows, packer.rows = packer.rows, []
+            for i in range(0, len(rows), PASSED_ON):
+                columns = zip(*rows[i : i + PASSED_ON], strict=True)
+                arrays = [pa.array(c, pa.binary() if kind == "binary" else pa.int64()) for c, (_, kind) in zip(columns, fields, strict=True)]
+                yield pa.RecordBatch.from_arrays(arrays, names=[name for name, _ in fields])
 
         for batch in steps(batches):
             ids = store.lookup(batch.column("text").to_pylist())
@@ -144,15 +148,16 @@ def pack(
                 packer.add(doc_id, b"".join(parts) + end, bears)
                 if len(packer.examples) >= POOL:
                     packer.fill(POOL // 2)
-            yield made()
+            yield from made()
         packer.fill(0)
-        yield made()
+        yield from made()
 
     bears = F.coalesce(F.col(loss), F.lit(True)) if loss else F.lit(True)
     return docs.select(F.col("doc_id").cast("long"), "text", bears.alias("loss")).mapInArrow(run, SCHEMA)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 4,096 tokens of the 49k word vocabulary."""
+    """Pack all documents into sequences of 4,096 tokens of the 49k word vocabulary; pieces show a checksum of their ids."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    pieces = pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return pieces.select([F.crc32("ids").alias("ids_crc32") if c == "ids" else c for c in pieces.columns])

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from fareplane.llm import (
@@ -71,6 +72,17 @@ def test_packed_pieces_cover_every_token_once_within_limits(docs):
         assert size <= 200 and len(pieces) <= 5 and (size == 256 or size & (size - 1) == 0)
 
 
+def test_packed_pieces_hold_the_token_ids_of_their_texts(docs):
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole, unique = Tokenizer.from_file(file), docs.dropDuplicates(["doc_id"]).localCheckpoint()
+    found = {}
+    for r in packing.pack(unique, file, max_tokens=256).orderBy("start").collect():
+        found.setdefault(r.doc_id, []).extend(np.frombuffer(r.ids, "<u4").tolist())
+    assert found == {r.doc_id: [*whole.encode(r.text or "", add_special_tokens=False).ids, 2] for r in unique.collect()}
+
+
 def test_near_duplicates_equal_brute_force(docs):
     sets = {}
     for doc_id, text, *_ in made_up_rows():
