@@ -16,7 +16,8 @@ Equal sets form one class.  Classes with a common signature are compared: first
 parity of their shingles in numbered slots, which never shows more differences than there
 are, and then by the shingles themselves.  The classes
 of a large group are first compared with a few of them; only those that are still apart
-then meet each other.
+then meet each other.  That settles the components.  Every link lies within one, so links
+are counted by comparing all classes of each component, block by block.
 """
 
 from __future__ import annotations
@@ -42,6 +43,10 @@ SLOTS = 1024
 TURNS = 3
 #: Ids (8 bytes each) that may be sent to every executor; more are joined by a shuffle.
 SENT_IDS = 4_000_000
+#: Classes, and shingles, of one component that stand in a block on average at most.
+BLOCK_CLASSES, BLOCK_SHINGLES = 256, 2_000_000
+#: Shingles whose holders are multiplied at once.
+_WIDTH = 8192
 
 _SEGMENT = np.uint64(0xE7037ED1A0B428DB)
 
@@ -227,18 +232,26 @@ def _closest(apart: DataFrame, known: DataFrame, turn: int) -> DataFrame:
     return near.groupBy("class").agg(F.min_by("hub", _differ("x", "y")).alias("one")).select("one", F.col("class").alias("other"))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, folder: str, name: str) -> DataFrame:
-    """Those pairs of classes (one, other) whose sets are really similar."""
-    pairs = stored(pairs, folder, f"{name}-pairs")
-    wanted = pairs.select(F.col("one").alias("class")).union(pairs.select("other")).distinct()
-    ids = stored(classes.join(wanted, "class", "left_semi").select(F.col("first_id").alias("wanted_id")).distinct(), folder, f"{name}-ids")
+def _shingles(docs: DataFrame, classes: DataFrame, folder: str, name: str) -> DataFrame:
+    """Class and shingles of the rows that hold a first_id of ``classes``: each class once a task, and perhaps others."""
+    ids = stored(classes.select(F.col("first_id").alias("wanted_id")).distinct(), folder, f"{name}-ids")
     ids = F.broadcast(ids) if ids.count() <= SENT_IDS else ids
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in steps(batches):
-            sets = _sets(batch)
-            yield pa.RecordBatch.from_arrays([pa.array([_class(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], names=["class", "shingles"])
+            new = {c: s for s in _sets(batch) if (c := _class(s)) not in seen}
+            seen.update(new)
+            yield pa.RecordBatch.from_arrays([pa.array(new, pa.int64()), pa.array([s.tobytes() for s in new.values()], pa.binary())], names=["class", "shingles"])
+
+    texts = docs.join(ids, docs["doc_id"].eqNullSafe(F.col("wanted_id")), "left_semi").select("text")
+    return texts.mapInArrow(pack, "class long, shingles binary")
+
 
+def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, folder: str, name: str) -> DataFrame:
+    """Those pairs of classes (one, other) whose sets are really similar."""
+    pairs = stored(pairs, folder, f"{name}-pairs")
+    wanted = pairs.select(F.col("one").alias("class")).union(pairs.select("other")).distinct()
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = []
@@ -248,18 +261,90 @@ def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, folder: str
                 good.append(100 * both >= 75 * (len(a) + len(b) - both))
             yield batch.select(["one", "other"]).filter(pa.array(good, pa.bool_()))
 
-    texts = docs.join(ids, docs["doc_id"].eqNullSafe(F.col("wanted_id")), "left_semi").select("text")
-    sets = stored(texts.mapInArrow(pack, "class long, shingles binary"), folder, f"{name}-sets")
+    sets = stored(_shingles(docs, classes.join(wanted, "class", "left_semi"), folder, name), folder, f"{name}-sets")
     joined = pairs.join(sets.toDF("one", "a"), "one").join(sets.toDF("other", "b"), "other")
     return stored(joined.select("one", "other", "a", "b").mapInArrow(compare, "one long, other long"), folder, f"{name}-links")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Per row: doc_id, n_shingles and component_id.
+def _similar(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Which of the sets numbered ``left`` have a similarity of 0.75 or more with which of ``right``."""
+    size = np.array([len(s) for s in sets])
+    _, place, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = holders[place] > 1
+    owner, column = np.repeat(np.arange(len(sets)), size)[shared], (np.cumsum(holders > 1) - 1)[place[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    both = np.zeros((len(left), len(right)))
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, _WIDTH):
+        a, b = np.searchsorted(column, (start, start + _WIDTH))
+        holds = np.zeros((len(sets), min(_WIDTH, int(column[-1]) + 1 - start)), np.float32)
+        holds[owner[a:b], column[a:b] - start] = 1
+        both += holds[left] @ holds[right].T
+    return 100 * both >= 75 * (size[left][:, None] + size[right] - both)
+
+
+def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Classes with the number of rows of other classes that are similar, for each pair of blocks (x, y) of a component.
+
+    Rows of one pair of blocks follow each other.
+    """
+    pair, held = None, {}
+    found: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def count() -> None:
+        names, (blocks, rows, sets) = np.array(list(held), np.int64), zip(*held.values(), strict=True)
+        blocks, rows = np.array(blocks), np.array(rows, np.int64)
+        left, right = (np.flatnonzero(blocks == b) for b in pair[1:])
+        like = _similar(sets, left, right)
+        if pair[1] == pair[2]:
+            np.fill_diagonal(like, False)
+        else:
+            found.append((names[right], rows[left] @ like))
+        found.append((names[left], like @ rows[right]))
+
+    def counted() -> pa.RecordBatch:
+        columns = [pa.array(np.concatenate([np.empty(0, np.int64), *x])) for x in (zip(*found, strict=True) if found else ((), ()))]
+        found.clear()
+        return pa.RecordBatch.from_arrays(columns, names=["class", "links"])
+
+    for batch in batches:
+        columns = [batch.column(c).to_pylist() for c in ("root", "x", "y", "class", "block", "rows")]
+        for root, x, y, name, block, rows, shingles in zip(*columns, batch.column("shingles"), strict=True):
+            if (root, x, y) != pair:
+                if len(held) > 1:
+                    count()
+                pair, held = (root, x, y), {}
+            if name not in held:
+                held[name] = block, rows, np.frombuffer(shingles.as_py(), np.uint64)
+        yield counted()
+    if len(held) > 1:
+        count()
+        yield counted()
+
+
+def _links(docs: DataFrame, member: DataFrame, folder: str) -> DataFrame:
+    """For each class with links: how many rows of other classes are similar to it.
+
+    All classes of a component meet.  Those of a large one are dealt to blocks, and
+    every two blocks are compared in a task of their own.
+    """
+    groups = member.groupBy("root").agg(F.count("*").alias("m"), F.sum("n").alias("total")).where("m > 1")
+    blocks = F.ceil(F.greatest(F.col("m") / BLOCK_CLASSES, F.col("total") / BLOCK_SHINGLES))
+    placed = member.join(groups, "root").select("class", "first_id", "root", "rows", blocks.alias("blocks"))
+    placed = stored(placed.withColumn("block", F.pmod(F.xxhash64("class"), "blocks")), folder, "placed")
+    met = _shingles(docs, placed, folder, "placed").join(placed, "class").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    met = met.select("root", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "class", "block", "rows", "shingles")
+    found = met.repartition("root", "x", "y").sortWithinPartitions("root", "x", "y").mapInArrow(_count_links, "class long, links long")
+    return found.groupBy("class").agg(F.sum("links").alias("links"))
+
+
+def near_duplicates(docs: DataFrame, count_links: bool = True) -> DataFrame:
+    """Per row: doc_id, n_shingles, component_id and, with ``count_links``, n_links.
 
     Shingles are 5 words, or all words of a shorter text; case (A-Z) is ignored.  Rows
     whose sets have a Jaccard similarity of 0.75 or more are linked, and component_id is
-    the smallest doc_id that links lead to.  A null or wordless text has no shingles and
+    the smallest doc_id that links lead to; n_links counts the other rows that a row is
+    linked with, equal texts included.  A null or wordless text has no shingles and
     no links.  Repeated rows are equal texts like any other.  A null doc_id stays null and
     never is a component's smallest, but its text links as others do; where a component
     has no doc_id at all, component_id is null.  Other columns are ignored.
@@ -271,10 +356,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = survey.where("slice is null").select("doc_id", "n", "class")
     slices = survey.where("slice is not null").select("slice", "counts").groupBy("slice").applyInArrow(_slice_sum, "slice long, counts binary").orderBy("slice").collect()
     if not slices:
-        return rows.select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
+        none = rows.select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
+        return none.withColumn("n_links", F.lit(0).cast("long")) if count_links else none
     counters = np.concatenate([np.frombuffer(r.counts, np.int64) for r in slices])
     counters = np.minimum(counters, (1 << 32) - 1).astype(np.uint32)
-    classes = survey.where("n > 0").groupBy("class").agg(F.min("doc_id").alias("first_id"), F.first("n").alias("n"), F.first("parity").alias("parity"), F.first("wide").alias("wide"))
+    classes = survey.where("n > 0").groupBy("class").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows"), F.first("n").alias("n"), F.first("parity").alias("parity"), F.first("wide").alias("wide"))
     classes = stored(classes, folder, "classes")
 
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(counters.sum(dtype=np.int64)) // MERGED)
@@ -298,11 +384,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     more = _verified(pairs.select(F.col("x.class").alias("one"), F.col("y.class").alias("other")).distinct(), docs, classes, folder, "rest")
 
     roots = components(links.union(more))
-    member = classes.join(roots, F.col("class") == F.col("node"), "left").select("class", "first_id", F.coalesce("root", "class").alias("root"))
+    member = classes.join(roots, F.col("class") == F.col("node"), "left").select("class", "first_id", "n", "rows", F.coalesce("root", "class").alias("root"))
     lowest = member.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    found = member.join(lowest, "root").select("class", "component_id")
-    component = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return rows.join(found, "class", "left").select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"))
+    found = member.join(lowest, "root").select("class", "component_id", "rows")
+    columns = ["doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")]
+    if count_links:
+        found = found.join(_links(docs, member, folder), "class", "left")
+        columns.append(F.when(F.col("n") > 0, F.col("rows") - 1 + F.coalesce("links", F.lit(0))).otherwise(0).alias("n_links"))
+    return rows.join(found, "class", "left").select(columns)
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
@@ -311,7 +400,7 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     Of rows that repeat a doc_id one stays.  Rows without a doc_id can't be told apart
     and all stay.
     """
-    found = stored(near_duplicates(docs), new_run_dir(docs.sparkSession, "near-duplicates"), "found")
+    found = stored(near_duplicates(docs, count_links=False), new_run_dir(docs.sparkSession, "near-duplicates"), "found")
     gone = found.where("doc_id != component_id").select(F.col("doc_id").alias("gone_id")).distinct()
     gone = F.broadcast(gone) if gone.count() <= SENT_IDS else gone
     kept = docs.join(gone, docs["doc_id"] == F.col("gone_id"), "left_anti")

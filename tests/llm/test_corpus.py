@@ -101,6 +101,22 @@ def test_near_duplicates_equal_brute_force(docs):
         assert (r.n_shingles, r.component_id) == (len(sets[r.doc_id]), root.get(r.doc_id))
 
 
+def test_every_link_between_near_copies_is_counted(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_CLASSES", 5)
+    rng = random.Random(7)
+    first = [f"w{rng.randrange(900)}" for _ in range(80)]
+    texts = [list(first) for _ in range(30)] + [rng.sample(first, 40) for _ in range(3)]
+    for i, text in enumerate(texts[:30]):
+        for _ in range(i % 4):
+            text[rng.randrange(80)] = f"x{i}"
+    texts = [" ".join(t) for t in [*texts, texts[1], ["short", "text"], []]]
+    sets = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if (w := t.split()) else set() for t in texts]
+    want = {i: sum(bool(a) and 100 * len(a & b) >= 75 * len(a | b) for b in sets) - bool(a) for i, a in enumerate(sets)}
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.n_links for r in found.collect()} == want
+    assert len(set(want.values())) > 4
+
+
 def test_mix_meets_targets_and_repeats_no_row_over_three_times(docs):
     rows = mixing.mix_report(docs).collect()
     assert len(rows) == docs.count()
