@@ -92,8 +92,8 @@ def anchor_rows(docs: DataFrame) -> DataFrame:
 def with_next(docs: DataFrame) -> DataFrame:
     """Deal doc_id and text into ranges of ids, each ending with the row that follows it.
 
-    Range bounds are ids of ``docs`` found by sampling; the rows at these bounds are
-    copied into the range before (``guest``), the very first row into the last range.
+    Range bounds are found by sampling and need not be ids of ``docs``.  The first row of
+    each range is copied into the range before (``guest``), the very first row into the last.
     Partitions are sorted by range, guest, doc_id (null first) and text.
     """
     spark = docs.sparkSession
@@ -101,17 +101,17 @@ def with_next(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     edges = rows.select("doc_id").where("doc_id is not null").approxQuantile("doc_id", [i / parts for i in range(parts)], 0.1 / parts)
     head = rows.where("doc_id is null").select(F.min("text").alias("text")).where("text is not null")
-    bounds = np.unique(np.array(edges, np.int64))
+    bounds = np.unique(np.array([min(int(e), (1 << 63) - 1) for e in edges], np.int64))
     nulls = not head.isEmpty()
     ranges = F.pandas_udf(lambda ids: pd.Series(np.searchsorted(bounds, ids, "right")), "long")
     main = rows.withColumn("part", F.when(F.col("doc_id").isNull(), 0).otherwise(ranges(F.coalesce("doc_id", F.lit(0))))).withColumn("guest", F.lit(False))
-    ends = [(int(b), i) for i, b in enumerate(bounds.tolist()) if i or nulls]
-    if len(bounds) and not nulls:
-        ends.append((int(bounds[0]), len(bounds)))
+    lowest = {r.part: r.doc_id for r in main.groupBy("part").agg(F.min("doc_id").alias("doc_id")).collect()}
+    order = sorted(lowest)
+    ends = [(lowest[part], order[i - 1]) for i, part in enumerate(order) if i or not nulls]
     edge = F.broadcast(spark.createDataFrame(ends, "doc_id long, part long"))
     guests = rows.join(edge, "doc_id").groupBy("doc_id", "part").agg(F.min("text").alias("text"))
     if nulls:
-        guests = guests.unionByName(head.select(F.lit(None).cast("long").alias("doc_id"), "text", F.lit(len(bounds)).cast("long").alias("part")))
+        guests = guests.unionByName(head.select(F.lit(None).cast("long").alias("doc_id"), "text", F.lit(order[-1]).cast("long").alias("part")))
     return main.unionByName(guests.withColumn("guest", F.lit(True))).repartition("part").sortWithinPartitions("part", "guest", "doc_id", "text")
 
 

@@ -162,6 +162,14 @@ def test_equal_texts_share_fingerprints_and_next_text_follows_ids(docs):
     assert rows[504].near_edited > 0.5 > rows[504].near_next
 
 
+def test_no_row_with_a_large_id_is_lost(spark):
+    ids = [(1 << 62) + 7 * i + 1 for i in range(200)] + [5 - (1 << 63), (1 << 63) - 1]
+    rows = spark.createDataFrame([(i, f"text number {i} of some length") for i in ids], "doc_id long, text string")
+    assert sorted(r.doc_id for r in fingerprints.compare_edits(rows).collect()) == sorted(ids)
+    spread = spark.range(300).selectExpr("id * 30000000000000001 doc_id", "concat('text number ', id, ' of some length') text")
+    assert fingerprints.compare_edits(spread).count() == 300
+
+
 def test_model_score_beats_word_counts(docs):
     rows = ngram_model.score_texts(docs, docs).where("n_tokens > 20").collect()
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
