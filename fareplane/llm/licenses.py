@@ -1,16 +1,19 @@
 """Find licence statements in text, exactly, by an ordered set-similarity join.
 
-A template is the word set of a standard statement; a block is any run of as many
-words as the template has.  A block is reported when it contains at least the
-threshold's share of the template's words.  Template words are ordered by their
-frequency in the whole corpus, rarest first: a block that meets the threshold must
-hold one of the first few (prefix filter), so only blocks around those are compared.
+A template is the word set of a standard statement or of a whole licence; a block is a
+run of words that may be somewhat longer than the template.  A block is reported when it
+contains at least the threshold's share of the template's words.  Template words are
+ordered by their frequency in the whole corpus, rarest first: a block that meets the
+threshold must hold one of the first few (prefix filter), so only texts with those are
+compared.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +36,22 @@ TEMPLATES = {
     "subject to the terms of the mozilla public license": "mpl",
 }
 
-#: Blocks compared in one step.
-_BLOCKS = 20_000
+TEMPLATES |= {
+    " ".join(re.findall("[a-z0-9]+", file.read_text("utf-8").lower())): re.sub(r"(?<=[a-z])[.]\d$", "", file.stem)
+    for file in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))
+}
+
+#: Names that a statement must hold in full; one of its other words may be missing.
+NAMES = {
+    "licensed under the apache license version 2 0": ("apache license", "2"),
+    "licensed under cc by nc 4 0": ("cc by nc 4 0",),
+    "licensed under the gnu general public license": ("gnu general public license",),
+    "released under the mit license": ("mit license",),
+    "subject to the terms of the mozilla public license": ("mozilla public license",),
+}
+
+
+BLOCKS = pa.list_(pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("last_word", pa.int64()), ("share", pa.float64())]))
 
 
 class Scanner:
@@ -42,15 +59,22 @@ class Scanner:
 
     def __init__(self, templates: dict[str, str], threshold: float, counts: dict[int, int] | None = None):
         texts = [*PHRASES, *templates]
-        self.vocabulary = np.unique(np.array([hash_word(w) for t in texts for w in t.split()], np.uint64))
-        ids = lambda t: np.searchsorted(self.vocabulary, np.array([hash_word(w) for w in t.split()], np.uint64))
+        hashes = {w: hash_word(w) for w in {w for t in texts for w in t.split()}}
+        self.vocabulary = np.unique(np.array(list(hashes.values()), np.uint64))
+        ids = lambda t: np.searchsorted(self.vocabulary, np.array([hashes[w] for w in t.split()], np.uint64))
         self.phrases = [(ids(p), label) for p, label in PHRASES.items()]
         counts = counts or {}
         self.templates = []
         for text, label in templates.items():
             rare_first = sorted(set(ids(text).tolist()), key=lambda i: (counts.get(i, 0), i))
             least = math.ceil(threshold * len(rare_first) - 1e-9)
-            self.templates.append((np.array(rare_first), len(rare_first) - least + 1, least, len(text.split()), label))
+            names = [ids(name).tolist() for name in NAMES.get(text, ())]
+            if names and threshold < 1:
+                least = min(least, len(rare_first) - 1)
+            known, prefix = np.zeros((2, len(self.vocabulary) + 1), bool)
+            known[rare_first] = prefix[rare_first[: len(rare_first) - least + 1]] = True
+            length = len(text.split())
+            self.templates.append((known, prefix, least, len(rare_first), length + 3 + length // 10, names, label))
 
     def places(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Template word ids of all words (-1: none), and where each text begins."""
@@ -68,22 +92,43 @@ class Scanner:
             whole = at + len(phrase) <= bounds[row + 1]
             yield at[whole], row[whole], label
 
-    def blocks(self, ids: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, str]]:
-        """Rows with a block that meets a template's threshold, and the share it holds."""
-        for words, prefix, least, length, label in self.templates:
-            near = np.flatnonzero(np.isin(ids, words[:prefix]))
-            row = np.searchsorted(bounds, near, "right") - 1
-            starts = near[:, None] - np.arange(length)
-            kept = starts >= bounds[row][:, None]
-            starts, first = np.unique(starts[kept], return_index=True)
-            row = np.broadcast_to(row[:, None], kept.shape)[kept][first]
-            for i in range(0, len(starts), _BLOCKS):
-                at = starts[i : i + _BLOCKS, None] + np.arange(length)
-                inside = at < bounds[row[i : i + _BLOCKS] + 1][:, None]
-                block = np.where(inside, ids[np.minimum(at, len(ids) - 1)], -1)
-                held = sum((block == w).any(axis=1).astype(int) for w in words)
-                good = held >= least
-                yield row[i : i + _BLOCKS][good], held[good] / len(words), label
+    def blocks(self, ids: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, float, str]]:
+        """Blocks that meet a template's threshold: row, first and last word in the row, share and label.
+
+        Blocks of one template don't overlap; of those that do, the one with the largest share counts.
+        """
+        for known, prefix, least, size, width, names, label in self.templates:
+            near = np.flatnonzero(prefix[ids])
+            if not len(near):
+                continue
+            at = np.flatnonzero(known[ids])
+            row = np.searchsorted(bounds, at, "right") - 1
+            kept = np.isin(row, np.searchsorted(bounds, near, "right") - 1)
+            at, row = at[kept], row[kept]
+            order = np.argsort(ids[at], kind="stable")
+            before = np.full(len(at), -1)
+            same = ids[at[order[1:]]] == ids[at[order[:-1]]]
+            before[order[1:][same]] = at[order[:-1][same]]
+            # A word counts for the starts after its last occurrence, at most a block's width before it.
+            since = np.sort(np.maximum(np.maximum(before + 1, at - width + 1), bounds[row]))
+            held = np.searchsorted(since, at, "right") - np.arange(len(at))
+            good, past = np.flatnonzero(held >= least), -1
+            for i in good.tolist():
+                if at[i] <= past:
+                    continue
+                rivals = good[np.searchsorted(good, i) : np.searchsorted(good, np.searchsorted(at, self._end(ids, at, i, width, bounds[row[i] + 1]), "right"))]
+                best = int(rivals[::-1][np.argmax(held[rivals[::-1]])])
+                end = self._end(ids, at, best, width, bounds[row[best] + 1])
+                block = ids[at[best] : end + 1].tolist()
+                if all(any(block[j : j + len(n)] == n for j in range(len(block))) for n in names):
+                    past = end
+                    yield int(row[best]), int(at[best] - bounds[row[best]]), int(end - bounds[row[best]]), held[best] / size, label
+
+    @staticmethod
+    def _end(ids: np.ndarray, at: np.ndarray, i: int, width: int, stop: int) -> int:
+        """Where the block that starts at ``at[i]`` has all template words that it holds."""
+        own = at[i : np.searchsorted(at, min(at[i] + width, stop))]
+        return int(own[np.unique(ids[own], return_index=True)[1].max()])
 
 
 def word_frequencies(docs: DataFrame, templates: dict[str, str]) -> dict[int, int]:
@@ -104,7 +149,7 @@ def license_scan(docs: DataFrame, templates: dict[str, str] = TEMPLATES, thresho
     """Per row: word count, places of the phrases, and the labels of phrases and templates.
 
     ``score`` is the largest share of a template's words that a reported block
-    holds, 0 without one.  A null text is empty: no words, no places (first_word and
+    holds, 0 without one; ``blocks`` has each block's label, first and last word and share.  A null text is empty: no words, no places (first_word and
     last_word null) and empty label lists.  Repeated rows are scanned each; a null
     doc_id stays null; other columns are ignored.
     """
@@ -125,19 +170,20 @@ def license_scan(docs: DataFrame, templates: dict[str, str] = TEMPLATES, thresho
                 for r in np.unique(row).tolist():
                     base[r].add(label)
             every = [set(x) for x in base]
-            for row, share, label in scanner.blocks(ids, bounds):
-                np.maximum.at(score, row, share)
-                for r in np.unique(row).tolist():
-                    every[r].add(label)
+            blocks: list[list] = [[] for _ in range(n)]
+            for row, start, end, share, label in scanner.blocks(ids, bounds):
+                score[row] = max(score[row], share)
+                every[row].add(label)
+                blocks[row].append({"label": label, "first_word": start, "last_word": end, "share": float(share)})
             none = places == 0
             columns = [
                 batch.column("doc_id"), pa.array(np.diff(bounds).astype(np.int64)), pa.array(places),
                 pa.array(first, mask=none), pa.array(last, mask=none),
-                pa.array([",".join(sorted(x)) for x in base]), pa.array([",".join(sorted(x)) for x in every]), pa.array(score),
+                pa.array([",".join(sorted(x)) for x in base]), pa.array([",".join(sorted(x)) for x in every]), pa.array(score), pa.array(blocks, BLOCKS),
             ]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"])
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "blocks"])
 
-    schema = "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
+    schema = "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double, blocks array<struct<label: string, first_word: bigint, last_word: bigint, share: double>>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, schema)
 
 

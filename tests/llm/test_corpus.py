@@ -148,6 +148,25 @@ def test_license_phrases_and_statements(spark):
     assert [(r.n_base, r.first_word, r.last_word, r.labels) for r in rows] == [(2, 1, 4, "reserved"), (0, None, None, "apache-2.0"), (0, None, None, ""), (0, None, None, "")]
 
 
+def test_license_statements_with_a_word_more_or_less_and_whole_texts(spark):
+    assert set(licenses.TEMPLATES.values()) == {"apache-2.0", "bsd", "cc-by-nc", "gpl", "mit", "mpl"}
+    whole = next(t for t, label in licenses.TEMPLATES.items() if label == "mpl" and len(t) > 5000)
+    texts = {
+        "See here: licensed under the Apache License 2.0": [("apache-2.0", 2, 8)],
+        "Released under the terms of the MIT License": [("mit", 0, 7)],
+        "Licensed under the Apache License, Version 1.0": [],
+        "Licensed under the GNU Lesser General Public License": [],
+        "a b c " + whole.replace("contributor", "giver"): [("mpl", 3, None)],
+    }
+    rows = licenses.license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    for r, want in zip(rows, texts.values(), strict=True):
+        found = [(b.label, b.first_word, b.last_word) for b in r.blocks if b.share >= 0.8]
+        if want and want[0][2] is None:
+            assert any(label == "mpl" and last - first > 1000 for label, first, last in found)
+        else:
+            assert found == want
+
+
 def test_equal_texts_share_fingerprints_and_next_text_follows_ids(docs):
     unique = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
     rows = {r.doc_id: r for r in fingerprints.compare_edits(unique).collect()}
