@@ -26,6 +26,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -349,6 +350,11 @@ def near_duplicates(docs: DataFrame, count_links: bool = True) -> DataFrame:
     never is a component's smallest, but its text links as others do; where a component
     has no doc_id at all, component_id is null.  Other columns are ignored.
     """
+    return _grouped(docs, count_links).drop("class", "root")
+
+
+def _grouped(docs: DataFrame, count_links: bool) -> DataFrame:
+    """The columns of ``near_duplicates``, then each row's class and its component's root (null without shingles)."""
     spark = docs.sparkSession
     folder = new_run_dir(spark, "near-duplicates")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -356,7 +362,7 @@ def near_duplicates(docs: DataFrame, count_links: bool = True) -> DataFrame:
     rows = survey.where("slice is null").select("doc_id", "n", "class")
     slices = survey.where("slice is not null").select("slice", "counts").groupBy("slice").applyInArrow(_slice_sum, "slice long, counts binary").orderBy("slice").collect()
     if not slices:
-        none = rows.select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
+        none = rows.select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"), "class", F.lit(None).cast("long").alias("root"))
         return none.withColumn("n_links", F.lit(0).cast("long")) if count_links else none
     counters = np.concatenate([np.frombuffer(r.counts, np.int64) for r in slices])
     counters = np.minimum(counters, (1 << 32) - 1).astype(np.uint32)
@@ -386,29 +392,39 @@ def near_duplicates(docs: DataFrame, count_links: bool = True) -> DataFrame:
     roots = components(links.union(more))
     member = classes.join(roots, F.col("class") == F.col("node"), "left").select("class", "first_id", "n", "rows", F.coalesce("root", "class").alias("root"))
     lowest = member.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    found = member.join(lowest, "root").select("class", "component_id", "rows")
+    found = member.join(lowest, "root").select("class", "component_id", "rows", "root")
     columns = ["doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")]
     if count_links:
         found = found.join(_links(docs, member, folder), "class", "left")
         columns.append(F.when(F.col("n") > 0, F.col("rows") - 1 + F.coalesce("links", F.lit(0))).otherwise(0).alias("n_links"))
-    return rows.join(found, "class", "left").select(columns)
+    return rows.join(found, "class", "left").select(*columns, "class", "root")
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without near copies: of each component, the row of its smallest doc_id.
 
-    Of rows that repeat a doc_id one stays.  Rows without a doc_id can't be told apart
-    and all stay.
+    Rows of different texts may share a doc_id; each stays or goes with its own text, and
+    of equal ones one stays.  Rows without a doc_id can't be told apart and all stay.
     """
-    found = stored(near_duplicates(docs, count_links=False), new_run_dir(docs.sparkSession, "near-duplicates"), "found")
+    found = stored(_grouped(docs, count_links=False), new_run_dir(docs.sparkSession, "near-duplicates"), "found")
     gone = found.where("doc_id != component_id").select(F.col("doc_id").alias("gone_id")).distinct()
     gone = F.broadcast(gone) if gone.count() <= SENT_IDS else gone
     kept = docs.join(gone, docs["doc_id"] == F.col("gone_id"), "left_anti")
     again = found.where("doc_id is not null").groupBy(F.col("doc_id").alias("again_id")).count().where("count > 1").select("again_id")
     if again.isEmpty():
         return kept
-    same = kept["doc_id"] == F.col("again_id")
-    return kept.join(again, same, "left_anti").union(kept.join(again, same, "left_semi").dropDuplicates(["doc_id"]))
+    again = stored(again, new_run_dir(docs.sparkSession, "near-duplicates"), "again")
+
+    def classes(texts: pd.Series) -> pd.Series:
+        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string())], names=["text"])
+        return pd.Series([_class(s) for part in steps([batch]) for s in _sets(part)], dtype="int64")
+
+    first = found.join(again, found["doc_id"] == F.col("again_id"), "left_semi").where("doc_id = component_id")
+    first = first.groupBy(F.col("doc_id").alias("first_id"), "root").agg(F.min("class").alias("first_class")).drop("root")
+    same = docs["doc_id"] == F.col("again_id")
+    own = docs.join(again, same, "left_semi").withColumn("own_class", F.pandas_udf(classes, "long")("text"))
+    own = own.join(first, (F.col("doc_id") == F.col("first_id")) & (F.col("own_class") == F.col("first_class")), "left_semi")
+    return kept.join(again, same, "left_anti").union(own.dropDuplicates(["doc_id", "own_class"]).drop("own_class"))
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

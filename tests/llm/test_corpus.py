@@ -117,6 +117,13 @@ def test_every_link_between_near_copies_is_counted(spark, monkeypatch):
     assert len(set(want.values())) > 4
 
 
+def test_texts_that_share_an_id_stay_or_go_on_their_own(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(1, a), (2, a + " more"), (2, b), (3, c), (3, c), (3, c + " more"), (4, b + " more"), (5, None), (5, "")]
+    kept = near_duplicates.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, (r.text or "-")[0]) for r in kept) == [(1, "a"), (2, "b"), (3, "c"), (5, "-")]
+
+
 def test_mix_meets_targets_and_repeats_no_row_over_three_times(docs):
     rows = mixing.mix_report(docs).collect()
     assert len(rows) == docs.count()
