@@ -1,7 +1,7 @@
 """Web archives (WARC): pages written as records, and read back even from damaged files.
 
-Writing is Spark's text writer, with a record's closing line breaks as the line ending,
-so archives are as safe against lost executors as any table.  A payload that is already
+Every record is a gzip member of its own.  Spark's text writer puts them into files, so
+archives are as safe against lost executors as any table.  A payload that is already
 stored is written as a revisit: its headers only, and where to find it.
 
 Reading checks every record: version line, headers, length, closing line breaks and
@@ -12,6 +12,7 @@ passes them all, goes on from there, and reports the bytes between as a gap.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import zlib
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareplane.llm.components import stored
+from fareplane.llm.words import steps
 from fareplane.session import new_run_dir
 
 LINE, CLOSE = "\r\n", "\r\n\r\n"
@@ -30,9 +32,11 @@ VERSION_LINE = re.compile(rb"WARC/\d\.\d+\r\n")
 #: Where a record can begin: at its version line, or as a gzip member.
 BEGINNING = re.compile(VERSION_LINE.pattern + rb"|\x1f\x8b\x08")
 HEADERS_END = re.compile(CLOSE.encode())
+#: Most bytes that a gzip member holds: a member's last byte is then zero, which serves as Spark's line ending.
+MEMBER_BYTES = (1 << 24) - 1
 #: Longest headers, and bytes that are unpacked or passed on at once.
 HEADER_BYTES, STEP_BYTES = 1 << 16, 1 << 20
-#: Smaller payloads are always stored; size aimed at for one archive file.
+#: Smaller payloads are always stored; payload aimed at for one archive file.
 LEAST_SHARED, ARCHIVE_BYTES = 100, 32 << 20
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -100,8 +104,8 @@ def read_record(data: memoryview, at: int) -> Record:
     return Record(end + 4, fields, http, payload)
 
 
-def read_member(data: memoryview, at: int) -> Record:
-    """The record in the gzip member that begins at ``at``; ``end`` is the member's end."""
+def _unpacked(data: memoryview, at: int) -> tuple[bytes, int]:
+    """What the gzip member that begins at ``at`` holds, and where it ends."""
     unpacker, parts, upto = zlib.decompressobj(31), [], at
     try:
         while not unpacker.eof and upto < len(data):
@@ -111,11 +115,27 @@ def read_member(data: memoryview, at: int) -> Record:
         raise Fault("broken gzip member") from wrong
     if not unpacker.eof:
         raise Fault("gzip member is cut off")
+    return b"".join(parts), upto - len(unpacker.unused_data)
+
+
+def read_member(data: memoryview, at: int) -> Record:
+    """The record in the gzip member that begins at ``at``, and in those after it while they are full."""
+    inside, end = _unpacked(data, at)
+    parts = [inside]
+    while len(parts[-1]) == MEMBER_BYTES:
+        more, end = _unpacked(data, end)
+        parts.append(more)
     inside = b"".join(parts)
     record = read_record(memoryview(inside), 0)
     if record.end != len(inside):
         raise Fault("gzip member doesn't end with its record")
-    return record._replace(end=upto - len(unpacker.unused_data))
+    return record._replace(end=end)
+
+
+def packed(record: bytes) -> bytes:
+    """A record as a gzip member, or several if it is very long."""
+    parts = [record[i : i + MEMBER_BYTES] for i in range(0, len(record) + 1, MEMBER_BYTES)]
+    return b"".join(gzip.compress(part, 6, mtime=0) for part in parts)
 
 
 def salvage(data: memoryview) -> Iterator[tuple[int, int, Record | str]]:
@@ -184,7 +204,7 @@ def _page_urn(page_id: Column) -> Column:
 
 
 def _record(first: Column) -> Column:
-    """A page's record without its closing line breaks; a revisit if ``first`` names the page that stores its payload."""
+    """A page's record; a revisit if ``first`` names the page that stores its payload."""
     size = F.octet_length("html")
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{LINE}Content-Type: text/html; charset=utf-8{LINE}Content-Length: "), size.cast("string"), F.lit(CLOSE))
     length = F.octet_length(http) + F.when(first.isNull(), size).otherwise(0)
@@ -202,7 +222,7 @@ def _record(first: Column) -> Column:
     }
     # concat leaves a line null whose value is null, and concat_ws leaves out null lines.
     head = F.concat_ws(LINE, F.lit("WARC/1.1"), *[F.concat(F.lit(f"{name}: "), value) for name, value in fields.items()])
-    return F.concat(head, F.lit(CLOSE), http, F.when(first.isNull(), F.col("html")).otherwise(""))
+    return F.concat(head, F.lit(CLOSE), http, F.when(first.isNull(), F.col("html")).otherwise(""), F.lit(CLOSE))
 
 
 def write_archives(pages: DataFrame, folder: str) -> None:
@@ -218,8 +238,15 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     shared = keys.where(F.col("size") >= LEAST_SHARED).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     again = keys.join(shared, "digest").where("page_id > first").select("page_id", "digest", "first").distinct()
     files = 1 + int(keys.agg(F.sum("size")).first()[0] or 0) // ARCHIVE_BYTES
-    dealt = pages.repartition(files, "page_id", "digest").join(again, ["page_id", "digest"], "left")
-    dealt.select(_record(F.col("first")).alias("record")).write.option("lineSep", CLOSE).text(folder)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in steps(batches, "record"):
+            members = [packed(x.as_buffer())[:-1] for x in batch.column("record")]
+            yield pa.RecordBatch.from_arrays([batch.column("page_id"), pa.array(members, pa.binary())], names=["page_id", "member"])
+
+    records = pages.join(again, ["page_id", "digest"], "left").select("page_id", _record(F.col("first")).alias("record"))
+    members = records.mapInArrow(pack, "page_id long, member binary").repartition(files, "page_id")
+    members.select(F.col("member").cast("string")).write.option("lineSep", "\0").text(folder)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -76,3 +76,13 @@ def test_damage_costs_only_the_records_that_it_touches(packed, damage):
     assert [x.fields["warc-record-id"] for *_, x in found if not isinstance(x, str)] == [f"<r{i}>" for i in range(5) if i not in lost]
     assert sum(isinstance(x, str) for *_, x in found) == 1
     assert [start for start, *_ in found] == [0, *[end for _, end, _ in found[:-1]]] and found[-1][1] == len(data)
+
+
+def test_a_very_long_record_spans_members():
+    long, short = record(1, bytes(2 * archives.MEMBER_BYTES)), record(2, b"short")
+    data = archives.packed(long) + archives.packed(short)
+    assert data[-1] == 0
+    assert [x.fields["warc-record-id"] for *_, x in archives.salvage(memoryview(data))] == ["<r1>", "<r2>"]
+    exact = record(3, bytes(archives.MEMBER_BYTES - len(record(3, b"")) - 7))
+    assert len(exact) == archives.MEMBER_BYTES
+    assert [end for _, end, _ in archives.salvage(memoryview(archives.packed(exact)))] == [len(archives.packed(exact))]
