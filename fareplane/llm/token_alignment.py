@@ -16,7 +16,7 @@ import hashlib
 import os
 import re
 from collections.abc import Callable, Iterator
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +33,7 @@ from fareplane.session import new_run_dir
 #: A space and what follows, up to the next space that comes after a non-white character and before another one.
 SPACED_WORDS = re.compile(f" [{WHITE}]*[^ ]*(?:(?<=[{WHITE}]) +[^ ]*)*(?: [{WHITE}]*\\Z)?")
 #: Text that one block gathers, and words that go to a tokenizer as one string.
-BLOCK_BYTES, JOINED_WORDS = 32 << 20, 64
+BLOCK_BYTES, JOINED_WORDS = 16 << 20, 256
 #: Sentencepiece writes a space as this character, so a text that holds it can't be read back.
 SPACE_MARK = "▁"
 
@@ -80,6 +80,8 @@ class Aligner:
         self.bytes_a = [b"" if i in special else byte_level_bytes(self.a.id_to_token(i)) for i in range(self.a.get_vocab_size())]
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(x[3:5], 16)]) if self.b.is_byte(i) else x.replace(SPACE_MARK, " ").encode() for i, x in enumerate(names)]
+        #: Every id with each mark that can follow it: another id of its side, the other side, the next group.
+        self.written = [f"{i}{mark}" for i in range(max(len(self.bytes_a), len(self.bytes_b))) for mark in ",|;"]
         self.sizes_a, self.sizes_b = (np.fromiter(map(len, x), np.int64, len(x)) for x in (self.bytes_a, self.bytes_b))
 
     def sides(self, texts: list[str]) -> Iterator[tuple[Side, Side] | None]:
@@ -96,17 +98,30 @@ class Aligner:
 
 def _side(ids: list[int], spans: list[tuple[int, int]], starts: np.ndarray, sizes: np.ndarray) -> Side:
     """Byte ends of tokens: from their spans of characters, and by their own bytes where tokens share a character."""
-    ids, spans = np.array(ids, np.int64), np.array(spans, np.int64).reshape(-1, 2)
+    ids, spans = np.array(ids, np.int64), np.fromiter(chain.from_iterable(spans), np.int64, 2 * len(spans)).reshape(-1, 2)
     shared = np.zeros(len(ids), bool)
     shared[:-1] = (spans[1:, 0] < spans[:-1, 1]) | (spans[1:, 1] == spans[:-1, 1]) | (spans[:-1, 0] == spans[:-1, 1])
     return Side(ids, np.where(shared, np.cumsum(sizes[ids]), starts[spans[:, 1]]))
 
 
+def _by_group(a: Side, b: Side, common: np.ndarray) -> np.ndarray:
+    """Numbers of the written tokens (see Aligner), in groups that end where both sides' tokens do: A's tokens, then B's."""
+    upto_a, upto_b = np.searchsorted(a.ends, common, "right"), np.searchsorted(b.ends, common, "right")
+    codes_a, codes_b = 3 * a.ids, 3 * b.ids
+    codes_a[upto_a - 1] += 1
+    codes_b[upto_b - 1] += 2
+    out = np.empty(len(codes_a) + len(codes_b), np.int64)
+    out[np.arange(len(codes_a)) + np.concatenate([[0], upto_b])[np.searchsorted(common, a.ends)]] = codes_a
+    out[np.arange(len(codes_b)) + upto_a[np.searchsorted(common, b.ends)]] = codes_b
+    return out
+
+
 class Words(NamedTuple):
     """Alignments of distinct words: sizes and groups of each, and its links in ``pairs[ends[i - 1]:ends[i]]``."""
 
     n_a: np.ndarray
     n_b: np.ndarray
+    n_groups: np.ndarray
     groups: list[str | None]
     ends: np.ndarray
     pairs: np.ndarray
@@ -114,7 +129,7 @@ class Words(NamedTuple):
 
 def align_words(aligner: Aligner, words: list[str]) -> Words:
     """Align each word by itself; a word that the tokenizers don't give back has no tokens and no groups."""
-    n_a, n_b, n_links = (np.zeros(len(words), np.int64) for _ in range(3))
+    n_a, n_b, n_groups, n_links = (np.zeros(len(words), np.int64) for _ in range(4))
     groups, pairs = [None] * len(words), []
     sound = [i for i, word in enumerate(words) if SPACE_MARK not in word]
     # White space at a text's end would join the next word's space, so it is encoded alone.
@@ -122,7 +137,7 @@ def align_words(aligner: Aligner, words: list[str]) -> Words:
     sound = [i for i in sound if not words[i][-1].isspace()]
     batches = alone + [sound[i : i + JOINED_WORDS] for i in range(0, len(sound), JOINED_WORDS)]
     while batches:
-        now, batches = batches[:64], batches[64:]
+        now, batches = batches[:16], batches[16:]
         for own, sides in zip(now, aligner.sides(["".join(map(words.__getitem__, x)) for x in now]), strict=True):
             if sides is None:
                 batches += [[i] for i in own] if len(own) > 1 else []
@@ -131,17 +146,12 @@ def align_words(aligner: Aligner, words: list[str]) -> Words:
             cuts = np.fromiter(accumulate(len(words[i].encode()) for i in own), np.int64, len(own))
             edges = np.union1d(ends_a, ends_b)
             common = np.intersect1d(ends_a, ends_b, assume_unique=True)
-            upto_a, upto_b = np.searchsorted(ends_a, common, "right"), np.searchsorted(ends_b, common, "right")
-            names_a, names_b = list(map(str, ids_a.tolist())), list(map(str, ids_b.tolist()))
-            parts = [
-                f"{','.join(names_a[i:j])}|{','.join(names_b[k:m])}"
-                for (i, j), (k, m) in zip(pairwise([0, *upto_a.tolist()]), pairwise([0, *upto_b.tolist()]), strict=True)
-            ]
-            group_at = np.searchsorted(common, cuts, "right")
-            for i, (start, end) in zip(own, pairwise([0, *group_at.tolist()]), strict=True):
-                groups[i] = ";".join(parts[start:end])
-            n_a[own] = np.diff(np.searchsorted(ends_a, cuts, "right"), prepend=0)
-            n_b[own] = np.diff(np.searchsorted(ends_b, cuts, "right"), prepend=0)
+            written = list(map(aligner.written.__getitem__, _by_group(*sides, common).tolist()))
+            upto_a, upto_b = np.searchsorted(ends_a, cuts, "right"), np.searchsorted(ends_b, cuts, "right")
+            for i, (start, end) in zip(own, pairwise([0, *(upto_a + upto_b).tolist()]), strict=True):
+                groups[i] = "".join(written[start:end])[:-1]
+            n_a[own], n_b[own] = np.diff(upto_a, prepend=0), np.diff(upto_b, prepend=0)
+            n_groups[own] = np.diff(np.searchsorted(common, cuts, "right"), prepend=0)
             n_links[own] = np.diff(np.searchsorted(edges, cuts, "right"), prepend=0)
             # Between two neighbouring edges lie the bytes that exactly one token of each side share.
             pairs.append((own, ids_a[np.searchsorted(ends_a, edges)] << 32 | ids_b[np.searchsorted(ends_b, edges)]))
@@ -150,7 +160,7 @@ def align_words(aligner: Aligner, words: list[str]) -> Words:
     for own, found in pairs:
         lengths = n_links[own]
         placed[np.repeat((ends - n_links)[own] - np.cumsum(lengths) + lengths, lengths) + np.arange(len(found))] = found
-    return Words(n_a, n_b, groups, ends, placed)
+    return Words(n_a, n_b, n_groups, groups, ends, placed)
 
 
 class Block:
@@ -176,12 +186,11 @@ class Block:
         broken = np.array([x is None for x in made.groups], bool)
         docs = [x[:0] if broken[x].any() else x for x in self.docs]
         groups = [keep(";".join(map(made.groups.__getitem__, x.tolist()))) if len(x) else "" for x in docs]
-        group_counts = np.array([x.count(";") + 1 if x else 0 for x in made.groups], np.int64)
         words = np.concatenate(docs)
         times = np.bincount(words, minlength=len(self.numbers))
         pairs, link = np.unique(made.pairs, return_inverse=True)
         n = np.bincount(link, np.repeat(times, np.diff(made.ends, prepend=0)), len(pairs)).astype(np.int64)
-        per_doc = [[int(x[own].sum()) for own in docs] for x in (made.n_a, made.n_b, group_counts)]
+        per_doc = [[int(x[own].sum()) for own in docs] for x in (made.n_a, made.n_b, made.n_groups)]
         values = [number, self.doc_ids, *per_doc, groups, np.cumsum([len(x) for x in docs]), words, made.ends, link, pairs, n]
         types = [pa.int64(), *[pa.list_(pa.int64())] * 4, pa.list_(pa.string()), *[pa.list_(pa.int32())] * 4, *[pa.list_(pa.int64())] * 2]
         return pa.RecordBatch.from_arrays([_one(x, t) for x, t in zip(values, types, strict=True)], names=[x.split()[0] for x in BLOCK_SCHEMA.split(", ")])
