@@ -31,6 +31,9 @@ NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None")
 # Widest airport code the warehouse landing table stores.
 MAX_CODE_LENGTH = 8
 
+# Longest provider name that a tolerant load takes.
+MAX_GATE_LENGTH = 256
+
 # Prices must stay below this bound to fit decimal(10, 2).
 PRICE_LIMIT = 10**8
 

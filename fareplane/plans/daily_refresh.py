@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fareplane.operators import clean
 from fareplane.plans import marts, reports, silver, warehouse
 from fareplane.session import new_run_dir
-from fareplane.sources.raw_csv import LoadRejected
+from fareplane.plans.warehouse import LoadRejected
 from fareplane.sources.tables import BRONZE_QUOTES, read_table
 
 STEPS = ("bronze_to_silver", "silver_gate", "load_raw", "build_marts", "data_tests", "reports")

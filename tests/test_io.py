@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from fareplane import session
 from fareplane.contract import RAW_FARES_SCHEMA
 from fareplane.plans import landing, silver, warehouse
-from fareplane.sources import bronze, files, raw_csv, sinks
+from fareplane.sources import bronze, files, sinks
+from fareplane.sources import collector_files as collector
 
 
 def write(path, text, bom=False):
@@ -51,32 +52,43 @@ def test_day_folders_rerun_replaces_only_written_days(spark):
     assert files.list_day_partitions(spark, root) == ["2026-01-01", "2026-01-02"]
 
 
-def collector_csv(rows):
-    path = tempfile.mkdtemp(prefix="csv-") + "/fares.csv"
+def collector_files(files):
+    """A folder with one CSV file per name, its lines made up for the test."""
+    root = tempfile.mkdtemp(prefix="csv-")
     header = "snapshot_date,origin,dest,depart_date,price_usd,scrape_ts,gate,trip_class,number_of_changes\n"
-    write(path, header + "".join(",".join(r) + "\n" for r in rows))
-    return path
+    for name, lines in files.items():
+        write(f"{root}/{name}.csv", header + "".join(f"{line}\n" for line in lines))
+    return root
 
 
-def test_strict_load_types_valid_rows_and_refuses_bad_ones(spark):
-    good = collector_csv([("2026-01-01", "JFK", "LAX", "2026-02-01", "199.99", "2026-01-01T02:00:00Z", "", "1", "0")])
-    r = raw_csv.load_raw_csv(spark, good).collect()[0]
-    assert (r.price_usd, r.gate, r.trip_class, r.scrape_ts) == (Decimal("199.99"), "", 1, dt.datetime(2026, 1, 1, 2))
-    for bad in (("2026-01-01", "JFKXXXXXX", "LAX", "2026-02-01", "1", "", "", "", ""),
-                ("2026-01-01", "JFK", "LAX", "2026-02-01", "100000000", "", "", "", ""),
-                ("2026-01-01", "JFK", "LAX", "2026-02-01", "1", "", "", "1.0", ""),
-                ("03/01/2026", "JFK", "LAX", "2026-02-01", "1", "", "", "", "")):
-        with pytest.raises(raw_csv.LoadRejected):
-            raw_csv.load_raw_csv(spark, collector_csv([bad]))
+def load(spark, root, tolerant=False):
+    """Loaded rows, and per refused file its number of lines at fault and the columns."""
+    rows = sorted(collector.load_collector_files(spark, root, f"{root}-refused", tolerant).collect(), key=str)
+    return rows, {r.file.rsplit("/", 1)[1]: (r.lines_at_fault, r.columns) for r in spark.read.json(f"{root}-refused").collect()}
 
 
-def test_tolerant_load_accepts_formats_and_blanks(spark):
-    path = collector_csv([("03/01/2026", "JFK", "LAX", "20260401", " 5 ", "2026-01-01T02:00:00Z", " ", "1", "")])
-    r = raw_csv.load_raw_csv(spark, path, tolerant=True).collect()[0]
-    assert (r.snapshot_date, r.depart_date, r.price_usd, r.gate) == (dt.date(2026, 3, 1), dt.date(2026, 4, 1),
-                                                                     Decimal("5.00"), None)
-    with pytest.raises(raw_csv.LoadRejected):
-        raw_csv.load_raw_csv(spark, collector_csv([("junk",) + ("",) * 8]), tolerant=True)
+def test_strict_load_takes_good_files_whole_and_reports_the_others(spark):
+    good = "2026-01-01,JFK ,NA,2026-02-01,1.005e2,2026-01-01T02:00:00Z,,1,0"
+    rows, refused = load(spark, collector_files({
+        "good": [good, good, ",,,,,,,,"], "empty": [], "code": [good, "2026-01-01,JFKXXXXXX,LAX,2026-02-01,1,,,,"],
+        "price": [good, "2026-01-01,JFK,LAX,2026-02-01,99999999.995,,,,"], "whole": ["2026-01-01,JFK,LAX,2026-02-01,1,,,1.0,", "x,JFK,LAX,,1,,,,"],
+        "fields": ["2026-01-01,JFK,LAX"],
+    }))
+    want = (dt.date(2026, 1, 1), "JFK ", "NA", dt.date(2026, 2, 1), Decimal("100.50"), dt.datetime(2026, 1, 1, 2), None, 1, 0)
+    assert [tuple(r) for r in rows] == [(None,) * 9, want, want] or [tuple(r) for r in rows] == [want, want, (None,) * 9]
+    assert refused == {
+        "code.csv": (1, ["origin"]), "price.csv": (1, ["price_usd"]), "whole.csv": (2, ["snapshot_date", "trip_class"]), "fields.csv": (1, ["line"])
+    }
+
+
+def test_tolerant_load_reads_more_forms_but_refuses_what_is_left(spark):
+    rows, refused = load(spark, collector_files({
+        "forms": ["03/01/2026,JFK,LAX,2026-04-01T23:30:00-05:00, 5 ,2026-01-01T02:00:00Z, ,1, "], "compact": ["20260301,,,,,,,,"],
+        "junk": ["2026-02-30,,,,,,,,"], "gate": [f",,,,,,{'g' * 257},,"], "long gate": [f",,,,,,{'g' * 256},,"],
+    }), tolerant=True)
+    assert len(rows) == 3 and refused == {"junk.csv": (1, ["snapshot_date"]), "gate.csv": (1, ["gate"])}
+    r = next(r for r in rows if r.price_usd is not None)
+    assert (r.snapshot_date, r.depart_date, r.price_usd, r.gate, r.number_of_changes) == (dt.date(2026, 3, 1), dt.date(2026, 4, 1), Decimal("5.00"), None, None)
 
 
 def bronze_lines(spark, rows):
@@ -94,7 +106,7 @@ def test_raw_load_is_all_or_nothing(spark):
     assert len(rows) == 2 and rows[0].price_usd == Decimal("1.01") and rows[0].origin == "JFK "
     bad = bronze_lines(spark, [(2, "dt=2026-01-02/f.csv", "2026-01-02", "TOOLONGCODE", "LAX", "2026-02-01", "5",
                                 None, None, None, None, None, None)])
-    with pytest.raises(raw_csv.LoadRejected):
+    with pytest.raises(warehouse.LoadRejected):
         warehouse.replace_raw(warehouse.conform_for_load(bad), wh)
     assert spark.table("raw.fares").count() == 2
     assert [f.dataType for f in spark.table("raw.fares").schema.fields] == [f.dataType for f in RAW_FARES_SCHEMA.fields]
