@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareplane.functions import json as J
+from fareplane.functions.dates import iso_instant
 from fareplane.operators import clean, ingest
 
 FLIGHT_DAY = ("snapshot_date", "origin", "dest", "depart_date")
@@ -23,7 +25,12 @@ def snapshot_feed_quotes(bodies: DataFrame) -> DataFrame:
         .groupBy("run_date")
         .agg(F.max(F.struct("fetched_at", "body_id", "records")).alias("reply"))
     )
-    return last.select(F.explode("reply.records").alias("record")).select(*ingest.record_fields(F.col("record")))
+    record = F.try_parse_json("record")
+    return last.select(F.explode("reply.records").alias("record")).select(
+        *ingest.record_fields(F.col("record")),
+        J.get_string(record, "$.airline").alias("airline"),
+        iso_instant(J.get_string(record, "$.scrape_ts")).alias("scrape_ts"),
+    )
 
 
 def compare_feeds(collector: DataFrame, feed: DataFrame) -> DataFrame:
