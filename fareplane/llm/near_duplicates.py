@@ -211,13 +211,21 @@ def _differ(a: str, b: str) -> Column:
 
 def _may_link(a: str, b: str) -> Column:
     """Whether sizes and parities leave room for a similarity of 0.75."""
-    n, m, wide, other = F.col(f"{a}.n"), F.col(f"{b}.n"), F.col(f"{a}.wide"), F.col(f"{b}.wide")
+    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    return (4 * n >= 3 * m) & (4 * m >= 3 * n) & (7 * _differ(a, b) <= n + m)
+
+
+def _still_may(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """Those pairs of classes (one, other, ...) whose wide parities leave room too; only long texts have them."""
+    long = known.where("wide is not null").select("class", "n", "wide")
+    left, right = (long.select(F.col("class").alias(end), F.struct("n", "wide").alias(f"{end}_long")) for end in ("one", "other"))
+    n, m, wide, other = (F.col(c) for c in ("one_long.n", "other_long.n", "one_long.wide", "other_long.wide"))
     slots = F.least(F.size(wide), F.size(other))
     xor = lambda x, y: x.bitwiseXOR(y)
     folded = lambda x: F.when(F.size(x) > slots, F.zip_with(F.slice(x, 1, slots), F.slice(x, slots + 1, slots), xor)).otherwise(x)
     widely = F.aggregate(F.zip_with(folded(wide), folded(other), xor), F.lit(0), lambda total, x: total + F.bit_count(x))
     told = wide.isNull() | other.isNull() | (7 * widely <= n + m)
-    return (4 * n >= 3 * m) & (4 * m >= 3 * n) & (7 * _differ(a, b) <= n + m) & told
+    return pairs.join(left, "one", "left").join(right, "other", "left").where(told).select(*pairs.columns)
 
 
 def _closest(apart: DataFrame, known: DataFrame, turn: int) -> DataFrame:
@@ -229,8 +237,10 @@ def _closest(apart: DataFrame, known: DataFrame, turn: int) -> DataFrame:
     chosen = F.min_by(F.struct("class", "root"), F.xxhash64("class", "bucket", F.lit(turn)))
     hubs = apart.groupBy("bucket").agg(chosen.alias("hub"), F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     met = apart.join(hubs, "bucket").where("root != hub.root").select("class", F.col("hub.class").alias("hub")).distinct()
-    near = met.join(known.alias("x"), "class").join(known.withColumnRenamed("class", "hub").alias("y"), "hub").where(_may_link("x", "y"))
-    return near.groupBy("class").agg(F.min_by("hub", _differ("x", "y")).alias("one")).select("one", F.col("class").alias("other"))
+    short = known.select("class", "n", "parity")
+    near = met.join(short.alias("x"), "class").join(short.withColumnRenamed("class", "hub").alias("y"), "hub").where(_may_link("x", "y"))
+    near = _still_may(near.select(F.col("hub").alias("one"), F.col("class").alias("other"), _differ("x", "y").alias("apart")), known)
+    return near.groupBy("other").agg(F.min_by("one", "apart").alias("one")).select("one", "other")
 
 
 def _shingles(docs: DataFrame, classes: DataFrame, folder: str, name: str) -> DataFrame:
@@ -385,9 +395,10 @@ def _grouped(docs: DataFrame, count_links: bool) -> DataFrame:
         apart = meetings.join(roots, F.col("class") == F.col("node"), "left").select("bucket", "class", F.coalesce("root", "class").alias("root"))
         apart = stored(apart, folder, f"apart-{turn}")
     open_ = apart.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("bucket")
-    left = apart.join(open_, "bucket", "left_semi").join(known, "class")
+    left = apart.join(open_, "bucket", "left_semi").join(known.select("class", "n", "parity"), "class")
     pairs = left.alias("x").join(left.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.class") < F.col("y.class")) & (F.col("x.root") != F.col("y.root")) & _may_link("x", "y"))
-    more = _verified(pairs.select(F.col("x.class").alias("one"), F.col("y.class").alias("other")).distinct(), docs, classes, folder, "rest")
+    pairs = _still_may(pairs.select(F.col("x.class").alias("one"), F.col("y.class").alias("other")).distinct(), known)
+    more = _verified(pairs, docs, classes, folder, "rest")
 
     roots = components(links.union(more))
     member = classes.join(roots, F.col("class") == F.col("node"), "left").select("class", "first_id", "n", "rows", F.coalesce("root", "class").alias("root"))
@@ -406,13 +417,14 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     Rows of different texts may share a doc_id; each stays or goes with its own text, and
     of equal ones one stays.  Rows without a doc_id can't be told apart and all stay.
     """
+    docs = docs.select(F.struct("*").alias("row"), "doc_id", "text")
     found = stored(_grouped(docs, count_links=False), new_run_dir(docs.sparkSession, "near-duplicates"), "found")
     gone = found.where("doc_id != component_id").select(F.col("doc_id").alias("gone_id")).distinct()
     gone = F.broadcast(gone) if gone.count() <= SENT_IDS else gone
     kept = docs.join(gone, docs["doc_id"] == F.col("gone_id"), "left_anti")
     again = found.where("doc_id is not null").groupBy(F.col("doc_id").alias("again_id")).count().where("count > 1").select("again_id")
     if again.isEmpty():
-        return kept
+        return kept.select("row.*")
     again = stored(again, new_run_dir(docs.sparkSession, "near-duplicates"), "again")
 
     def classes(texts: pd.Series) -> pd.Series:
@@ -424,7 +436,7 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     same = docs["doc_id"] == F.col("again_id")
     own = docs.join(again, same, "left_semi").withColumn("own_class", F.pandas_udf(classes, "long")("text"))
     own = own.join(first, (F.col("doc_id") == F.col("first_id")) & (F.col("own_class") == F.col("first_class")), "left_semi")
-    return kept.join(again, same, "left_anti").union(own.dropDuplicates(["doc_id", "own_class"]).drop("own_class"))
+    return kept.join(again, same, "left_anti").union(own.dropDuplicates(["doc_id", "own_class"]).drop("own_class")).select("row.*")
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
