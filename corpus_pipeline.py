@@ -10,22 +10,31 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fareplane.llm import mixing, near_duplicates, packing, quality_model, quality_rules
 from fareplane.llm.components import stored
 from fareplane.session import new_run_dir
 
 
+def _with_row(docs: DataFrame) -> DataFrame:
+    """The columns that stages judge, and the whole row, which no new column can touch."""
+    return docs.select(F.struct("*").alias("row"), "doc_id", "text")
+
+
 def keep_by_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    judged = quality_rules.judge(docs, quality_rules.good_documents(spark, tables_dir))
-    return judged.where("kept").select(docs.columns)
+    judged = quality_rules.judge(_with_row(docs), quality_rules.good_documents(spark, tables_dir))
+    return judged.where("kept").select("row.*")
 
 
 def keep_by_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier finds poor."""
-    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    return quality_model.classify(docs, quality_model.learn(docs, labels)).where("predicted = 1").select(docs.columns)
+    """Drop documents that the quality classifier finds poor.
+
+    It learns from all raw documents with a label: those that the rules left hold hardly any poor ones.
+    """
+    raw, labels = (spark.read.parquet(f"{tables_dir}/{name}.parquet") for name in ("documents", "labels"))
+    return quality_model.classify(_with_row(docs), quality_model.learn(raw, labels)).where("predicted = 1").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -53,7 +62,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to ``documents`` and return the packed pieces with their token ids."""
+    """Apply all stages to ``documents`` and return the packed pieces with their token ids.
+
+    Null and empty texts go at the first stage.  Of repeated rows and near copies one stays, which the mix may
+    take up to three times.  Other columns pass through every stage but the last, whatever their names.
+    """
     folder = new_run_dir(spark, "corpus")
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES, 1):

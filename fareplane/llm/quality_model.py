@@ -150,6 +150,7 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = LEARNED) -> Model | No
     """
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     chosen = known.orderBy(F.xxhash64(F.lit(11), "doc_id"), "doc_id").limit(most).withColumnRenamed("doc_id", "known_id")
+    docs = docs.select("doc_id", "text")
     rows = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("known_id")).select("doc_id", "text", F.col("quality").cast("double"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

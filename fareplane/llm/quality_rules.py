@@ -57,6 +57,7 @@ def _word_hashes() -> Column:
 
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """Per bucket, log of trusted over corpus frequency; all 0 when nothing is trusted."""
+    docs = docs.select("doc_id", "text")
     ids = trusted.select(F.col("doc_id").alias("trusted_id")).where("trusted_id is not null").distinct()
     if ids.limit(SENT_IDS + 1).count() <= SENT_IDS:
         ids = F.broadcast(ids)
