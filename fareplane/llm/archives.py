@@ -234,9 +234,12 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     """
     html = F.coalesce("html", F.lit(""))
     pages = pages.select(F.col("page_id").cast("long"), "url", html.alias("html"), F.sha2(html, 256).alias("digest"))
-    keys = stored(pages.select("page_id", "digest", F.octet_length("html").alias("size")), new_run_dir(pages.sparkSession, "archives"), "keys")
+    run = new_run_dir(pages.sparkSession, "archives")
+    keys = stored(pages.select("page_id", "digest", F.octet_length("html").alias("size")), run, "keys")
     shared = keys.where(F.col("size") >= LEAST_SHARED).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     again = keys.join(shared, "digest").where("page_id > first").select("page_id", "digest", "first").distinct()
+    # Written first, its size is known: while revisits are few, Spark then joins them without a shuffle of the pages.
+    again = stored(again, run, "revisits")
     files = 1 + int(keys.agg(F.sum("size")).first()[0] or 0) // ARCHIVE_BYTES
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
