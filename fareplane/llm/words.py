@@ -61,7 +61,10 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def steps(batches: Iterable[pa.RecordBatch], text: str = "text", limit: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``limit`` bytes of text, one row at least."""
+    """Cut batches so that each holds about ``limit`` bytes of text, one row at least.
+
+    After the last one, Arrow's unused memory goes back to the system: the worker may idle while others need it.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -71,6 +74,7 @@ def steps(batches: Iterable[pa.RecordBatch], text: str = "text", limit: int = ST
             end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + limit, "right")) - 1)
             yield batch.slice(row, end - row)
             row = end
+    pa.default_memory_pool().release_unused()
 
 
 _powers = np.ones(1, np.uint64)
