@@ -21,7 +21,7 @@ from fractions import Fraction
 
 import numpy as np
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareplane.session import ensure_checkpoint_dir
@@ -29,20 +29,24 @@ from fareplane.session import ensure_checkpoint_dir
 FEATURES = ("lead_time_days", "delta_from_3d_min", "price_usd")
 LABEL = "label"
 _DIGIT_SHIFTS = (48, 32, 16, 0)
+_COPIES_A_BLOCK = 10_000
 
 
 class EmptyInputError(ValueError):
     """Training needs at least one feature row."""
 
 
-def feature_matrix(features: DataFrame, cols=FEATURES, label: str = "label_buy") -> DataFrame:
+def feature_matrix(features: DataFrame, cols=FEATURES, label: str = "label_buy", source: DataFrame | None = None) -> DataFrame:
     """Numeric features as doubles with nulls as 0, and the integer target ``label``.
 
     Note that the default label is a function of ``delta_from_3d_min``: a
     model using that feature separates the classes almost perfectly, which
     says nothing about forecasting skill.
+
+    No features are an error.  Where ``source`` gives the rows that the features were
+    made from, one for one, these are looked at instead, which is cheaper.
     """
-    if features.isEmpty():
+    if (features if source is None else source).isEmpty():
         raise EmptyInputError("no feature rows to train on")
     return features.select(
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in cols],
@@ -108,17 +112,29 @@ def _lowest_rows(rows: DataFrame, quotas: dict[int, int], label: str) -> Column:
     return out
 
 
+def _numbered_copies(rows: DataFrame) -> DataFrame:
+    """Every row again, with ``__copy`` counting rows equal in all columns from 1.
+
+    A row with very many copies is dealt out in blocks of ``_COPIES_A_BLOCK``.
+    """
+    blocks = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__n")).withColumn(
+        "__block", F.explode(F.expr(f"sequence(0, (__n - 1) div {_COPIES_A_BLOCK})"))
+    )
+    first = F.col("__block") * _COPIES_A_BLOCK + 1
+    upto = F.least(F.col("__n"), first + (_COPIES_A_BLOCK - 1))
+    dealt = blocks.repartition(*rows.columns, "__block")
+    return dealt.select(*rows.columns, F.explode(F.sequence(first, upto)).alias("__copy"))
+
+
 def stratified_split(matrix: DataFrame, test_size: float = 0.3, seed: int = 42, label: str = LABEL) -> DataFrame:
     """Adds ``is_test``: an exact, class-preserving, seeded split of every row.
 
     A row's place follows from its own values and the seed, however the rows are
-    spread over the cluster.  Rows equal in every column are numbered, since any
-    of them may stand for another.
+    spread over the cluster.  Rows equal in every column are counted and then numbered,
+    since any of them may stand for another.
     """
     ensure_checkpoint_dir(matrix.sparkSession)
-    copies = Window.partitionBy(*matrix.columns).orderBy(F.lit(0))
-    rows = matrix.withColumn("__copy", F.row_number().over(copies))
-    rows = rows.withColumns({
+    rows = _numbered_copies(matrix).withColumns({
         "__h": F.xxhash64(F.lit(seed), *matrix.columns, "__copy"),
         "__rid": F.xxhash64(F.lit(seed + 1), *matrix.columns, "__copy"),
     }).drop("__copy").checkpoint(eager=True)
@@ -179,11 +195,11 @@ def _objective(s: dict, w: np.ndarray, penalty: np.ndarray) -> tuple[float, np.n
 
 
 def fit_logreg(train: DataFrame, cols=FEATURES, label: str = LABEL, c: float = 1.0, max_iter: int = 100,
-               tol: float = 1e-6, newton_steps: int = 50) -> LogRegFit:
+               tol: float = 1e-6, newton_steps: int = 50, start: LogRegFit | None = None) -> LogRegFit:
     """Binary logistic regression minimising ``sum(log-loss) + |w|^2 / (2c)``.
 
-    An MLlib L-BFGS fit (``regParam = 1 / (c n)``, no standardisation)
-    gives the starting point; damped Newton steps (Armijo backtracking on
+    ``start``, a fit of similar rows, or else an MLlib L-BFGS fit
+    (``regParam = 1 / (c n)``, no standardisation) gives the starting point; damped Newton steps (Armijo backtracking on
     the exact objective) then reach the unique minimiser.  Each step is one
     distributed aggregation of the loss, gradient and small Hessian; only
     those few numbers reach the driver.
@@ -196,13 +212,16 @@ def fit_logreg(train: DataFrame, cols=FEATURES, label: str = LABEL, c: float = 1
     if n == 0:
         train.unpersist()
         raise EmptyInputError("no training rows")
-    assembled = VectorAssembler(inputCols=list(cols), outputCol="features").transform(train)
-    lr = LogisticRegression(
-        featuresCol="features", labelCol=label, regParam=1.0 / (c * n), elasticNetParam=0.0,
-        standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol,
-    )
-    model = lr.fit(assembled)
-    w = np.r_[model.coefficients.toArray(), model.intercept]
+    if start is None:
+        assembled = VectorAssembler(inputCols=list(cols), outputCol="features").transform(train)
+        lr = LogisticRegression(
+            featuresCol="features", labelCol=label, regParam=1.0 / (c * n), elasticNetParam=0.0,
+            standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol,
+        )
+        model = lr.fit(assembled)
+        w = np.r_[model.coefficients.toArray(), model.intercept]
+    else:
+        w = np.r_[start.weights, start.intercept]
     k = len(cols) + 1
     penalty = np.diag([1.0 / c] * (k - 1) + [0.0])
     f, g, h = _objective(_newton_sums(train, cols, label, w), w, penalty)

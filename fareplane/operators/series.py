@@ -14,9 +14,7 @@ summaries are plain aggregations that combine map-side.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SERIES_KEY = ("origin", "dest", "depart_date")
@@ -36,32 +34,38 @@ def with_previous(fact: DataFrame) -> DataFrame:
 
     ``prev_min`` is the minimum price of all earlier rows.  The last two prices and
     the minimum of earlier days are carried into each day's first rows.
+
+    The key columns travel inside two structs.  These are never null, and compare null
+    fields as equal, so window and join share one shuffle of the rows.
     """
-    day_key = (*SERIES_KEY, "snapshot_date")
-    in_day = Window.partitionBy(*day_key).orderBy(*[F.col(c).asc_nulls_last() for c in ("scrape_ts", "price_usd")])
-    rows = fact.withColumns({
+    rows = fact.select(
+        F.struct(*SERIES_KEY).alias("__series"), F.struct("snapshot_date").alias("__day"),
+        *[c for c in fact.columns if c not in (*SERIES_KEY, "snapshot_date")],
+    )
+    in_day = Window.partitionBy("__series", "__day").orderBy(*[F.col(c).asc_nulls_last() for c in ("scrape_ts", "price_usd")])
+    rows = rows.withColumns({
         "__place": F.row_number().over(in_day),
         "__lag1": F.lag("price_usd", 1).over(in_day),
         "__lag2": F.lag("price_usd", 2).over(in_day),
         "__low": F.min("price_usd").over(in_day.rowsBetween(Window.unboundedPreceding, -1)),
     })
     last = F.max_by(F.struct(F.col("price_usd").alias("one"), F.col("__lag1").alias("two"), F.col("__place").alias("n")), "__place")
-    by_day = Window.partitionBy(*SERIES_KEY).orderBy(F.col("snapshot_date").asc_nulls_last())
-    earlier = rows.groupBy(*day_key).agg(last.alias("last"), F.min("price_usd").alias("low"))
-    earlier = earlier.select(
-        *[F.col(c).alias(f"__{c}") for c in day_key],
+    by_day = Window.partitionBy("__series").orderBy(F.col("__day.snapshot_date").asc_nulls_last())
+    days = rows.groupBy("__series", "__day").agg(last.alias("last"), F.min("price_usd").alias("low"))
+    earlier = days.select(
+        "__series", "__day",
         F.lag("last.one").over(by_day).alias("__one"),
         F.when(F.lag("last.n").over(by_day) > 1, F.lag("last.two").over(by_day)).otherwise(F.lag("last.one", 2).over(by_day)).alias("__two"),
-        F.lag("snapshot_date").over(by_day).alias("__day"),
+        F.lag("__day.snapshot_date").over(by_day).alias("__before_day"),
         F.min("low").over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("__before"),
     )
-    joined = rows.join(earlier, reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"__{c}")) for c in day_key)))
-    place = F.col("__place")
-    return joined.select(
-        *fact.columns,
+    place, day = F.col("__place"), F.col("__day.snapshot_date")
+    keys = {c: F.col(f"__series.{c}") for c in SERIES_KEY} | {"snapshot_date": day}
+    return rows.join(earlier, ["__series", "__day"]).select(
+        *[keys[c].alias(c) if c in keys else c for c in fact.columns],
         F.when(place == 1, F.col("__one")).otherwise(F.col("__lag1")).alias("prev1_price"),
         F.when(place == 1, F.col("__two")).when(place == 2, F.col("__one")).otherwise(F.col("__lag2")).alias("prev2_price"),
-        F.when(place == 1, F.col("__day")).otherwise(F.col("snapshot_date")).alias("prev1_day"),
+        F.when(place == 1, F.col("__before_day")).otherwise(day).alias("prev1_day"),
         F.least("__low", "__before").alias("prev_min"),
     )
 

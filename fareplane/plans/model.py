@@ -21,7 +21,7 @@ FROM ({BUY_WAIT_FEATURES_SQL}) f
 
 def _matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     fact = marts.fact_from_raw(read_table(spark, tables_dir, RAW_FARES))
-    return ops.feature_matrix(series.buy_wait_features(fact))
+    return ops.feature_matrix(series.buy_wait_features(fact), source=fact)
 
 
 def buy_wait_feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:

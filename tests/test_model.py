@@ -36,6 +36,15 @@ def test_split_does_not_depend_on_partitions(spark):
     assert picked(rows.repartition(4)) == picked(rows.repartition(9))
 
 
+def test_many_copies_of_a_row_are_dealt_out_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(model, "_COPIES_A_BLOCK", 10)
+    rows = spark.createDataFrame([(1.0, None, 1)] * 95 + [(2.0, 5.0, 0)] * 10 + [(3.0, 5.0, 0)], "a double, b double, label int")
+    split = model.stratified_split(rows)
+    assert split.drop("is_test").exceptAll(rows).isEmpty() and rows.exceptAll(split.drop("is_test")).isEmpty()
+    quotas = model.test_quotas({1: 95, 0: 11})
+    assert {r.label: r.test_rows for r in model.split_summary(split).collect()} == quotas
+
+
 def test_empty_input_is_an_error(spark):
     empty = spark.createDataFrame([], "lead_time_days int, delta_from_3d_min double, price_usd double, label_buy int")
     with pytest.raises(model.EmptyInputError):
