@@ -8,6 +8,8 @@ flight's history is one short row per day when the windows see it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +34,7 @@ def flight_days(fact: DataFrame) -> DataFrame:
     return days.withColumns({
         "above_low": F.col("price_usd") - F.min("price_usd").over(seen.rowsBetween(-2, 0)),
         "next_price": F.lead("price_usd").over(seen),
+        "next_day": F.lead("snapshot_date").over(seen),
     })
 
 
@@ -86,12 +89,15 @@ def last_training_departure(labelled: DataFrame, share: tuple[int, int] = (7, 10
     raise model.EmptyInputError("no flight has a next price to learn from")
 
 
-def fit(labelled: DataFrame) -> model.LogRegFit:
-    """Logistic regression of ``drops_next``; rows of both labels are needed."""
+def fit(labelled: DataFrame, start: model.LogRegFit | None = None) -> model.LogRegFit:
+    """Logistic regression of ``drops_next``; rows of both labels are needed.
+
+    ``start`` is an earlier fit to begin from; it doesn't change the result.
+    """
     labels = [r[0] for r in labelled.select(LABEL).distinct().collect()]
     if len(labels) < 2:
         raise model.EmptyInputError(f"training needs prices that drop and prices that don't, found labels {labels}")
-    return model.fit_logreg(labelled.withColumn("lead_time_days", F.col("lead_time_days").cast("double")), label=LABEL)
+    return model.fit_logreg(labelled.withColumn("lead_time_days", F.col("lead_time_days").cast("double")), label=LABEL, start=start)
 
 
 def advice(fitted: model.LogRegFit, rows: DataFrame) -> DataFrame:
@@ -108,3 +114,52 @@ def advice(fitted: model.LogRegFit, rows: DataFrame) -> DataFrame:
         *FLIGHT, "snapshot_date", "price_usd", F.col("probability").alias("drop_probability"),
         F.when(F.col("prediction") == 1, "wait").otherwise("buy").alias("advice"),
     )
+
+
+def offers_with_outcome(fact: DataFrame) -> DataFrame:
+    """Flight days whose next price is known: features, label, ``next_price`` and ``next_day``."""
+    return flight_days(fact).where(F.col("next_price").isNotNull()).select(
+        "snapshot_date", "next_day", "lead_time_days",
+        *[F.col(c).cast("double").alias(name) for c, name in
+          (("price_usd", "price_usd"), ("above_low", "delta_from_3d_min"), ("next_price", "next_price"))],
+        (F.col("next_price") < F.col("price_usd")).cast("int").alias(LABEL),
+    )
+
+
+def monthly_fits(offers: DataFrame) -> dict[dt.date, model.LogRegFit]:
+    """For each month of ``offers``, a model of what was known before its first day.
+
+    Months before which prices had not both dropped and not dropped have no model.  One
+    count per month and label reaches the driver; each fit begins from the month before's.
+    """
+    known = {(r.month, r[LABEL]) for r in offers.select(F.trunc("next_day", "month").alias("month"), LABEL).distinct().collect()}
+    months = sorted(r.month for r in offers.select(F.trunc("snapshot_date", "month").alias("month")).distinct().collect())
+    fits, last = {}, None
+    for month in months:
+        if len({label for day, label in known if day < month}) == 2:
+            fits[month] = last = fit(offers.where(F.col("next_day") < F.lit(month)), last)
+    return fits
+
+
+def advice_by_month(offers: DataFrame, fits: dict[dt.date, model.LogRegFit]) -> DataFrame:
+    """What travellers save in each month by waiting one price when its model says so."""
+    weights = offers.sparkSession.createDataFrame(
+        [(month, *f.weights, f.intercept) for month, f in fits.items()],
+        ", ".join(["month date", *[f"w{i} double" for i in range(len(model.FEATURES))], "intercept double"]),
+    )
+    margin = F.col("intercept")
+    for i, c in enumerate(model.FEATURES):
+        margin = margin + F.col(f"w{i}") * F.col(c)
+    scored = (
+        offers.withColumn("month", F.trunc("snapshot_date", "month")).join(weights, "month")
+        .withColumn("probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)))
+    )
+    waits = F.col("probability") > 0.5
+    saving = F.when(waits, F.col("price_usd") - F.col("next_price")).otherwise(0.0)
+    return scored.groupBy("month").agg(
+        F.count(F.lit(1)).alias("travellers"),
+        F.avg(LABEL).alias("drop_share"),
+        F.avg("probability").alias("mean_drop_probability"),
+        F.count_if(waits).alias("waited"),
+        F.avg(saving).alias("mean_saving_usd"),
+    )

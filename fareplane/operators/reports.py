@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareplane.functions.dates import utc_date
 from fareplane.functions.money import mean_parts, rounded_mean
 
 PRICE = "price_usd"
@@ -120,6 +121,25 @@ REPORTS = {
 }
 
 
+def late_fare_restatements(fact: DataFrame) -> DataFrame:
+    """Daily route means that were published without fares collected on a later UTC day.
+
+    A fare without a collection time counts as in time.
+    """
+    keys = ("snapshot_date", "origin", "dest")
+    late = F.coalesce(utc_date("scrape_ts") > F.col("snapshot_date"), F.lit(False))
+    change = F.round(F.col("final_avg_usd") - F.col("published_avg_usd"), 2)
+    return (
+        fact.where(F.col("snapshot_date").isNotNull())
+        .groupBy(*keys)
+        .agg(*mean_parts(F.when(~late, F.col(PRICE)), "published_avg_usd"), *mean_parts(F.col(PRICE), "final_avg_usd"),
+             F.count_if(late).alias("late_rows"))
+        .where("late_rows > 0")
+        .select(*keys, rounded_mean("published_avg_usd"), rounded_mean("final_avg_usd"), "late_rows")
+        .select(*keys, "published_avg_usd", "final_avg_usd", change.alias("change_usd"), "late_rows")
+    )
+
+
 def cheapest_booking_window(fact: DataFrame) -> DataFrame:
     """Per route, the lead-time bucket with the lowest mean fare: when to book.
 

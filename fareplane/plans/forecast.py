@@ -49,7 +49,7 @@ def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.fact_from_raw(read_table(spark, tables_dir, RAW_FARES))
 
 
-def _written_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def written_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training rows, written once for the many passes of a model fit."""
     path = new_run_dir(spark, "forecast")
     ops.next_price_rows(_fact(spark, tables_dir)).write.parquet(path)
@@ -68,7 +68,7 @@ def buy_wait_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_next_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on the earlier departures and report on the later ones, which no training row shares."""
-    labelled = _written_rows(spark, tables_dir).where(F.col(ops.LABEL).isNotNull())
+    labelled = written_rows(spark, tables_dir).where(F.col(ops.LABEL).isNotNull())
     training = F.col("depart_date") <= F.lit(ops.last_training_departure(labelled))
     scored = model.predict(ops.fit(labelled.where(training)), labelled.where(~training))
     return spark.createDataFrame(model.classification_report(scored, label=ops.LABEL), model.REPORT_SCHEMA)
@@ -76,5 +76,13 @@ def train_next_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def buy_or_wait_advice(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every flight still to depart: the odds that its price drops next, and what to do."""
-    rows = _written_rows(spark, tables_dir)
+    rows = written_rows(spark, tables_dir)
     return ops.advice(ops.fit(rows.where(F.col(ops.LABEL).isNotNull())), rows)
+
+
+def model_advice_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month by month, what following a model trained only on earlier prices would have saved."""
+    path = new_run_dir(spark, "forecast")
+    ops.offers_with_outcome(_fact(spark, tables_dir)).write.parquet(path)
+    offers = spark.read.parquet(path)
+    return ops.advice_by_month(offers, ops.monthly_fits(offers))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fareplane.contract import REPORT_LIMIT
 from fareplane.operators import marts
 from fareplane.operators import reports as ops
-from fareplane.plans.sql_parts import FACT_FARES_SQL, MEAN, STG_FARES_SQL
+from fareplane.plans.sql_parts import FACT_FARES_SQL, MEAN, STG_FARES_SQL, rounded_mean_sql
 from fareplane.session import new_run_dir
 from fareplane.sources.tables import RAW_FARES, read_table
 
@@ -27,6 +27,20 @@ GROUP BY lead_time_bucket, origin, dest
 ORDER BY lead_time_bucket NULLS LAST, origin NULLS LAST, dest NULLS LAST
 """
 
+LATE_FARE_RESTATEMENTS_SQL = f"""
+WITH days AS (
+  SELECT f.*, coalesce(CAST(scrape_ts AS DATE) > snapshot_date, false) AS late
+  FROM ({FACT_FARES_SQL}) f WHERE snapshot_date IS NOT NULL
+), means AS (
+  SELECT snapshot_date, origin, dest, count(*) FILTER (late) AS late_rows, {MEAN} AS final_avg_usd,
+         CASE WHEN count(*) FILTER (NOT late) > 0 THEN {rounded_mean_sql("CASE WHEN NOT late THEN price_usd END")} END AS published_avg_usd
+  FROM days GROUP BY snapshot_date, origin, dest
+)
+SELECT snapshot_date, origin, dest, published_avg_usd, final_avg_usd,
+       round(final_avg_usd - published_avg_usd, 2) AS change_usd, late_rows
+FROM means WHERE late_rows > 0
+"""
+
 MIN_AVG_BY_ROUTE_SQL = f"""
 SELECT origin, dest, CAST(min(price_usd) AS DOUBLE) AS min_price_usd, {MEAN} AS avg_price_usd,
        CAST(max(price_usd) AS DOUBLE) AS max_price_usd, count(*) AS n
@@ -153,6 +167,11 @@ def weekday_vs_weekend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.weekday_vs_weekend(_fact(spark, tables_dir))
 
 
+def late_fare_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published daily route means that changed because fares arrived late, and by how much."""
+    return ops.late_fare_restatements(_fact(spark, tables_dir))
+
+
 def cheapest_booking_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per route, the booking lead-time bucket with the lowest mean fare."""
     return ops.cheapest_booking_window(_fact(spark, tables_dir))

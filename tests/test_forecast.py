@@ -38,6 +38,25 @@ def test_advice_covers_each_flight_that_still_departs(spark):
         forecast.fit(rows.where("drops_next = 1"))
 
 
+def test_each_month_is_advised_by_a_model_of_earlier_months_only(spark):
+    # Prices move in a fixed pattern, and the other way round from May on.
+    ups = [100 + (i % 2) * 30 + i % 3 for i in range(61)]
+    downs = [100 + (i % 3) * 20 for i in range(31)]
+    offers = forecast.offers_with_outcome(fares(spark, ups + downs, depart=DAY + dt.timedelta(200))).cache()
+    fits = forecast.monthly_fits(offers)
+    assert sorted(fits) == [dt.date(2026, 4, 1), dt.date(2026, 5, 1)]
+    got = {r.month: r for r in forecast.advice_by_month(offers, fits).collect()}
+    assert sorted(got) == sorted(fits)
+    for month, row in got.items():
+        alone = forecast.fit(offers.where(offers.next_day < month))
+        assert alone.weights == pytest.approx(fits[month].weights, rel=1e-6, abs=1e-9)
+        rows = [r for r in model.predict(alone, offers).collect() if r.snapshot_date.replace(day=1) == month]
+        waits = [r for r in rows if r.probability > 0.5]
+        assert (row.travellers, row.waited) == (len(rows), len(waits))
+        assert row.mean_saving_usd == pytest.approx(sum(r.price_usd - r.next_price for r in waits) / len(rows))
+        assert row.drop_share == pytest.approx(sum(r.drops_next for r in rows) / len(rows))
+
+
 def test_later_departures_are_held_out(spark):
     rows = spark.createDataFrame([(DAY + dt.timedelta(i),) for i in (0, 1, 1, 2, 3, 4, 5, 5, 6, 7)], "depart_date date")
     assert forecast.last_training_departure(rows) == DAY + dt.timedelta(5)
