@@ -3,21 +3,23 @@
 Every document has a fixed 63-bit hash.  Sizes are summed by source and leading
 hash bits; the bucket where a source's budget runs out is found from these sums,
 and only that bucket is looked into again with the next bits.  The outcome is one
-threshold per source: documents whose hash lies below it are taken once more.
+threshold per source: documents whose hash doesn't exceed it are taken once more.
+Targets and thresholds are tables, so there may be as many sources as documents.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fareplane.llm.components import stored
 from fareplane.session import new_run_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 HASH_BITS = 63
 DIGIT_BITS = 12
-#: Sources in the mix; each has one row on the driver.
-MOST_SOURCES = 100_000
 
 
 def word_count(text: str = "text") -> Column:
@@ -29,80 +31,88 @@ def mix_hash() -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(7), "doc_id", "text"), 1)
 
 
-def source_targets(sizes: dict[str | None, int], weights: tuple[float, ...], max_repeats: int) -> dict[str | None, float]:
-    """Share all sizes among the sources by weight, none above ``max_repeats`` times its own size.
+def source_targets(sizes: DataFrame, folder: str, weights: tuple[float, ...] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
+    """Add ``target`` to rows (source, source_size): all sizes shared among the sources by weight.
 
-    Weights repeat over the sources in code point order, null last.  What a
-    source can't take is shared anew among the others by their weights.
+    Weights repeat over the sources in code point order, null last.  No target exceeds
+    ``max_repeats`` times its source's size; what a source can't take is shared anew among the
+    others by their weights.  Only sums reach the driver, however many sources there are.
     """
-    order = sorted(sizes, key=lambda s: (s is None, s or ""))
-    weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
-    left, open_, targets = float(sum(sizes.values())), set(order), {}
-    while open_:
-        total = sum(weight[s] for s in order if s in open_)
-        full = {s for s in open_ if left * weight[s] / total > max_repeats * sizes[s]}
-        if not full:
-            return targets | {s: left * weight[s] / total for s in open_}
-        for s in full:
-            targets[s] = float(max_repeats * sizes[s])
-        open_ -= full
-        left -= sum(targets[s] for s in order if s in full)
-    return targets
-
-
-def _thresholds(sized: DataFrame, budgets: dict[str | None, float]) -> dict[str | None, int]:
-    """Per source, the hash below which sizes sum up as near as possible to its budget.
+    in_order = sizes.orderBy(F.col("source").asc_nulls_last())
+    numbered = stored(in_order.withColumns({"part": F.spark_partition_id(), "id": F.monotonically_increasing_id()}), folder, "sources")
+    before, starts = 0, []
+    for r in numbered.groupBy("part").agg(F.min("id").alias("first"), F.count("*").alias("n")).orderBy("part").collect():
+        starts.append((r.part, before - r.first))
+        before += r.n
+    place = F.col("id") + F.col("shift")
+    weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (place % len(weights) + 1).cast("int"))
+    weighted = numbered.join(sizes.sparkSession.createDataFrame(starts, "part int, shift long"), "part").select(
+        "source", "source_size", weight.alias("weight"), (F.col("source_size") * max_repeats).cast("double").alias("most")
+    )
+    # Raise the share of one unit of weight until no further source is full.
+    share, full = 0.0, -1
+    while True:
+        is_full = F.col("weight") * share > F.col("most")
+        r = weighted.agg(
+            F.count_if(is_full).alias("full"), F.sum("source_size").alias("all"),
+            F.sum(F.when(is_full, F.col("most")).otherwise(0.0)).alias("given"), F.sum(F.when(~is_full, F.col("weight"))).alias("weight"),
+        ).first()
+        if r.full == full or not r.weight:
+            return weighted.select("source", "source_size", F.least("most", F.col("weight") * share).alias("target"))
+        share, full = (r["all"] - r.given) / r.weight, r.full
+
+
+def _cuts(sized: DataFrame, budgets: DataFrame, folder: str) -> DataFrame:
+    """Per source, the last hash up to which sizes sum up as near as possible to its budget.
 
     Each round reads the sums of one more digit of the hash, inside the one
-    bucket per source that its budget ends in.
+    bucket per source that its budget ends in.  Sources with no budget have no row.
     """
-    spark = sized.sparkSession
-    state = {s: (0, b) for s, b in budgets.items() if b > 0}  # leading bits found so far, budget left for what follows
-    found = {s: 0 for s in budgets}
-    bits = 0
-    while state:
-        step = min(DIGIT_BITS, HASH_BITS - bits)
-        ends = spark.createDataFrame([(s, p, b) for s, (p, b) in state.items()], "end_source string, prefix long, budget double")
-        here = sized.join(F.broadcast(ends), F.col("source").eqNullSafe(F.col("end_source")) & (F.shiftright("hash", HASH_BITS - bits) == F.col("prefix") if bits else F.lit(True)))
-        sums = here.groupBy("source", "budget", F.shiftright("hash", HASH_BITS - bits - step).alias("bucket")).agg(
+    state = budgets.where("budget > 0").select("source", F.lit(0).cast("long").alias("prefix"), "budget")
+    found = []
+    for bits in range(0, HASH_BITS, DIGIT_BITS):
+        rest = max(HASH_BITS - bits - DIGIT_BITS, 0)
+        inside = sized
+        if bits:
+            here = sized.source.eqNullSafe(state.source) & (F.shiftright(sized.hash, HASH_BITS - bits) == state.prefix)
+            inside = sized.join(state, here, "left_semi")
+        sums = inside.groupBy("source", F.shiftright("hash", rest).alias("bucket")).agg(
             F.sum("size").alias("size"), F.min("hash").alias("low"), F.max("hash").alias("high")
+        ).withColumn("upto", F.sum("size").over(Window.partitionBy("source").orderBy("bucket")))
+        budget = state.select(F.col("source").alias("end_source"), "budget")
+        end = F.min(F.when(F.col("upto") > F.col("budget"), F.struct("bucket", "size", "upto", "low", "high")))
+        ends = (
+            sums.join(budget, F.col("source").eqNullSafe(F.col("end_source")))
+            .groupBy("source", "budget").agg(end.alias("end"), F.max("high").alias("top"))
+            .withColumn("budget", F.col("budget") - (F.col("end.upto") - F.col("end.size")))
         )
-        upto = F.sum("size").over(Window.partitionBy("source").orderBy("bucket"))
-        last = sums.withColumn("upto", upto).where(F.col("upto") > F.col("budget"))
-        ended = last.groupBy("source").agg(F.min_by(F.struct("bucket", "size", "upto", "budget", "low", "high"), "bucket").alias("x")).select("source", "x.*").collect()
-        bits += step
-        for source in set(state) - {r.source for r in ended}:
-            found[source] = (state[source][0] + 1) << (HASH_BITS - bits + step)
-        state = {}
-        for r in ended:
-            rest = r.budget - (r.upto - r.size)
-            if r.low == r.high:
-                found[r.source] = r.low + (2 * rest >= r.size)
-            else:
-                state[r.source] = (r.bucket, rest)
-    return found
+        one_hash = F.when(2 * F.col("budget") >= F.col("end.size"), F.col("end.low")).otherwise(F.col("end.low") - 1)
+        cut = F.when(F.col("end").isNull(), F.col("top")).when(F.col("end.low") == F.col("end.high"), one_hash)
+        ends = stored(ends.select("source", F.col("end.bucket").alias("prefix"), "budget", cut.alias("cut")), folder, f"cuts-{bits}")
+        found.append(ends.where("cut is not null").select("source", "cut"))
+        state = ends.where("cut is null")
+        if state.isEmpty():
+            break
+    return reduce(DataFrame.union, found)
 
 
 def plan_mix(sized: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
-    """One row per source of ``sized`` (source, size, hash): its target, whole rounds and threshold."""
-    totals = sized.groupBy("source").agg(F.sum("size").alias("size")).limit(MOST_SOURCES + 1).collect()
-    if len(totals) > MOST_SOURCES:
-        raise ValueError(f"more than {MOST_SOURCES} sources")
-    sizes = {r.source: r["size"] for r in totals}
-    targets = source_targets(sizes, weights, max_repeats)
-    rounds = {s: int(targets[s] // n) if n else 0 for s, n in sizes.items()}
-    cuts = _thresholds(sized, {s: targets[s] - rounds[s] * n for s, n in sizes.items()})
-    return sized.sparkSession.createDataFrame(
-        [(s, n, targets[s], rounds[s], cuts[s]) for s, n in sizes.items()],
-        "mix_source string, source_size long, target double, rounds int, threshold long",
-    )
+    """One row per source of ``sized`` (source, size, hash): its target, whole rounds and last hash of the round begun."""
+    folder = new_run_dir(sized.sparkSession, "mixing-plan")
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    targets = source_targets(sizes, folder, weights, max_repeats)
+    rounds = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int")
+    plan = stored(targets.withColumn("rounds", rounds), folder, "targets").withColumnRenamed("source", "mix_source")
+    budgets = plan.select(F.col("mix_source").alias("source"), (F.col("target") - F.col("rounds") * F.col("source_size")).alias("budget"))
+    cuts = _cuts(sized, budgets, folder)
+    return stored(plan.join(cuts, F.col("mix_source").eqNullSafe(F.col("source")), "left").drop("source"), folder, "plan")
 
 
 def with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """Add each row's source_size, target and ``copies`` to rows with source and hash."""
-    joined = rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("mix_source")), "left")
-    copies = F.col("rounds") + (F.col("hash") < F.col("threshold")).cast("int")
-    return joined.withColumn("copies", copies).drop("mix_source", "rounds", "threshold")
+    joined = rows.join(plan, F.col("source").eqNullSafe(F.col("mix_source")), "left")
+    copies = F.col("rounds") + F.coalesce(F.col("hash") <= F.col("cut"), F.lit(False)).cast("int")
+    return joined.withColumn("copies", copies).drop("mix_source", "rounds", "cut")
 
 
 def sized_documents(docs: DataFrame) -> DataFrame:

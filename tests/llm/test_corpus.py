@@ -133,8 +133,48 @@ def test_mix_meets_targets_and_repeats_no_row_over_three_times(docs):
         assert abs(sum(r.taken for r in own) - own[0].target) <= max(r["size"] for r in own)
 
 
-def test_targets_share_what_a_small_source_cannot_take():
-    assert mixing.source_targets({"a": 10, "b": 100, None: 10}, (1, 2, 3), 3) == {"a": 30.0, "b": 60.0, None: 30.0}
+def test_targets_share_what_a_small_source_cannot_take(spark, tmp_path):
+    sizes = spark.createDataFrame([("a", 10), ("b", 100), (None, 10)], "source string, source_size long")
+    targets = mixing.source_targets(sizes, str(tmp_path), (1, 2, 3), 3)
+    assert {r.source: r.target for r in targets.collect()} == {"a": 30.0, "b": 60.0, None: 30.0}
+
+
+def plain_mix(rows, weights=(1, 2, 3), most=3):
+    """Words taken per row of (doc_id, source, size, hash), by sorting each source."""
+    sizes, own = Counter(), {}
+    for row in rows:
+        sizes[row[1]] += row[2]
+        own.setdefault(row[1], []).append(row)
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
+    full = set()
+    while True:
+        open_weight = sum(weight[s] for s in order if s not in full)
+        share = (sum(sizes.values()) - sum(most * sizes[s] for s in full)) / open_weight
+        more = {s for s in order if share * weight[s] > most * sizes[s]}
+        if more == full:
+            break
+        full = more
+    taken = {}
+    for source in order:
+        target = min(share * weight[source], most * sizes[source])
+        rounds = int(target // sizes[source]) if sizes[source] else 0
+        left = target - rounds * sizes[source]
+        for doc_id, _, size, _ in sorted(own[source], key=lambda r: r[3]):
+            once_more = left > 0 and 2 * left >= size
+            taken[doc_id] = size * (rounds + once_more)
+            left = left - size if left >= size else 0
+    return taken
+
+
+def test_mix_equals_a_sorted_one_with_more_sources_than_a_driver_should_list(spark):
+    docs = spark.range(120_000).selectExpr(
+        "id doc_id", "if(id % 3 = 0, 'hot', if(id = 7, null, concat('site', id))) source", "repeat('w ', int(id % 11)) text"
+    )
+    sized = docs.select("doc_id", "source", mixing.word_count(), mixing.mix_hash())
+    want = plain_mix([tuple(r) for r in sized.collect()])
+    got = {r.doc_id: r.taken for r in mixing.mix_report(docs).collect()}
+    assert got == want
 
 
 def test_rules_count_as_plain_python_does(docs):
