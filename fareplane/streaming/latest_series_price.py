@@ -30,7 +30,7 @@ def latest_prices(raw_stream: DataFrame) -> DataFrame:
 
 def run(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None) -> DataFrame:
     stream = file_stream(spark, source, RAW_FARES_SCHEMA, files_per_batch)
-    run_until_caught_up(latest_prices(stream), f"{out}/_checkpoint", changelog_writer(f"{out}/changes"))
+    run_until_caught_up(latest_prices(stream), f"{out}/_checkpoint", changelog_writer(f"{out}/changes", KEY))
     return current_rows(spark, f"{out}/changes", KEY)
 
 

@@ -27,7 +27,7 @@ def current_daily_avg(spark: SparkSession, changes: str) -> DataFrame:
 
 def run(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None) -> DataFrame:
     stream = file_stream(spark, source, RAW_FARES_SCHEMA, files_per_batch)
-    run_until_caught_up(daily_route_sums(stream), f"{out}/_checkpoint", changelog_writer(f"{out}/changes"))
+    run_until_caught_up(daily_route_sums(stream), f"{out}/_checkpoint", changelog_writer(f"{out}/changes", KEY))
     return current_daily_avg(spark, f"{out}/changes")
 
 

@@ -1,4 +1,9 @@
-"""Streaming keep-last upserts of landed bronze lines into silver."""
+"""Streaming keep-last upserts of landed bronze lines into silver.
+
+Each micro-batch cleans its lines and writes the last line per fare key to the
+changelog, where the greatest ``row_id`` wins.  No state is kept between batches, so the
+stream's memory doesn't grow with the number of fares.
+"""
 
 from __future__ import annotations
 
@@ -21,19 +26,17 @@ BRONZE_SCHEMA = T.StructType(
 )
 
 
-def silver_upserts(bronze_stream: DataFrame) -> DataFrame:
+def silver_upserts(lines: DataFrame) -> DataFrame:
     """Per fare key, the surviving line with the greatest ``row_id`` (late lines included)."""
-    kept = clean.clean_lines(bronze_stream).where(F.col("reject_reason").isNull())
-    best = F.max(F.struct("row_id", "gate"))
-    return kept.groupBy(*KEY).agg(best.alias("b")).select(
-        F.col("b.row_id").alias("row_id"), *KEY, F.col("b.gate").alias("gate")
-    )
+    kept = clean.clean_lines(lines).where(F.col("reject_reason").isNull())
+    return kept.groupBy(*KEY).agg(F.max(F.struct("row_id", "gate")).alias("last")).select(*KEY, "last.*")
 
 
 def run(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None) -> DataFrame:
     stream = file_stream(spark, source, BRONZE_SCHEMA, files_per_batch)
-    run_until_caught_up(silver_upserts(stream), f"{out}/_checkpoint", changelog_writer(f"{out}/changes"))
-    return current_rows(spark, f"{out}/changes", KEY).select("row_id", *KEY, "gate")
+    changes, last = f"{out}/changes", F.col("row_id")
+    run_until_caught_up(stream, f"{out}/_checkpoint", changelog_writer(changes, KEY, last, silver_upserts), "append")
+    return current_rows(spark, changes, KEY, last).select("row_id", *KEY, "gate")
 
 
 def stream_silver_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ import tempfile
 from decimal import Decimal
 
 from fareplane.contract import RAW_FARES_SCHEMA
-from fareplane.operators import marts, reports
-from fareplane.streaming import latest_series_price, route_daily_avg
+from fareplane.operators import clean, marts, reports
+from fareplane.streaming import changelog, latest_series_price, route_daily_avg, silver_upsert
 
 
 def fares(spark, rows):
@@ -66,3 +66,29 @@ def test_bronze_landing_replaces_rows_of_a_later_reply(spark):
         got = bronze_landing.run(spark, src, out, files_per_batch=1)
     rows = sorted((r.origin, r.depart_date.day, r.price_usd) for r in got.collect())
     assert rows == [("AAA", 12, 90.0)]
+
+
+def test_silver_upsert_restarts_after_every_batch(spark):
+    # Landed lines made up for the test: the last line of a fare key wins, in whatever order they arrive.
+    def line(row_id, price, gate, origin="YAN"):
+        return (row_id, "dt=2026-01-05/a.csv", row_id, "2026-01-05", origin, "KVO", "2026-02-01", price, "2026-01-05T03:00:00Z", gate, "1", "0", None, None)
+
+    batches = [[line(5, "10", "late")], [line(2, "10.0", "early"), line(3, "20", "only")], [line(9, "0", "free"), line(8, "10", "last")], []]
+    src, out = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-out-")
+    for b in batches:
+        spark.createDataFrame(b, silver_upsert.BRONZE_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        got = silver_upsert.run(spark, src, out, files_per_batch=1)
+    assert sorted((r.row_id, r.price_usd, r.gate) for r in got.collect()) == [(3, 20.0, "only"), (8, 10.0, "last")]
+    assert set(got.columns) == {"row_id", "gate", *clean.KEY}
+
+
+def test_folded_changes_hold_the_newest_rows_in_few_folders(spark, monkeypatch):
+    monkeypatch.setattr(changelog, "FOLDED", 2)
+    root, now = tempfile.mkdtemp(prefix="changes-"), {}
+    for batch in range(7):
+        changed = {k: f"{k}-{batch}" for k in (None, 1, 2, 3, batch + 10) if k is None or (k + batch) % 3 == 0}
+        for _ in range(1 + batch % 2):  # every other batch is replayed
+            changelog.write_changes(spark.createDataFrame(list(changed.items()), "k int, v string"), batch, root, ["k"])
+        now |= changed
+        assert {r.k: r.v for r in changelog.current_rows(spark, root, ["k"]).collect()} == now
+    assert [f.removeprefix(root) for f in changelog.covering_folders(spark, root)] == ["/level=2/batch_id=3", "/level=1/batch_id=5", "/level=0/batch_id=6"]
