@@ -3,13 +3,14 @@
 A 16-byte piece of text is an anchor when the smallest of its 8-byte inner pieces
 (by hash) is its first or its last.  That depends on the piece alone, so equal
 passages hold the same anchors at the same distances wherever they stand.  A
-fingerprint keeps the smallest anchor hashes of the whole text, and the likeness of
-two texts is estimated from their fingerprints.
+fingerprint keeps the anchors with the smallest hashes of the whole text and where they
+stand.  Two texts are alike as far as their fingerprints hold the same anchors in the same order.
 """
 
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,8 +22,10 @@ from pyspark.sql import functions as F
 from fareplane.llm.words import mix, steps, utf8
 
 INNER, OUTER = 8, 16
-#: Anchor hashes in a fingerprint.
+#: Anchors in a fingerprint.
 KEPT = 64
+#: An anchor in a fingerprint is 64 bits: its hash, then the position where it first stands.
+POSITION_BITS = np.uint64(32)
 
 
 def anchors(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -56,25 +59,44 @@ def anchors(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def fingerprints(column: pa.Array) -> list[np.ndarray]:
-    """Each text's smallest distinct anchor hashes, 32 bits each, in order."""
-    _, found, first = anchors(column)
-    short = (found >> np.uint64(32)).astype(np.uint32)
-    return [np.unique(short[a:b])[:KEPT] for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
+    """Each text's anchors with the smallest hashes, in order of hash: 32 bits of hash, 32 of first byte position."""
+    at, found, first = anchors(column)
+    short, prints = found >> POSITION_BITS, []
+    for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
+        hashes, own = np.unique(short[a:b], return_index=True)
+        prints.append(hashes[:KEPT] << POSITION_BITS | at[a + own[:KEPT]].astype(np.uint64))
+    return prints
+
+
+def _in_order(places: list[int]) -> int:
+    """Length of the longest rising subsequence."""
+    ends: list[int] = []
+    for place in places:
+        at = bisect_left(ends, place)
+        ends[at : at + 1] = [place]
+    return len(ends)
 
 
 def likeness(one: np.ndarray, other: np.ndarray) -> float:
-    """Share of content that two texts have in common, 0 to 1, from their fingerprints.
+    """Share of content that two texts have in common and in the same order, 0 to 1, from their fingerprints.
 
-    Estimates twice the common anchors over the anchors of both; two empty texts are alike.
+    Estimates twice the common anchors over the anchors of both.  Inserted or removed text shifts positions
+    but keeps their order; an anchor that stands elsewhere in the other text doesn't count.  Two
+    empty texts are alike.
     """
     if not len(one) or not len(other):
         return float(len(one) == len(other))
-    merged = np.sort(np.concatenate([one, other]))
-    same = merged[1:] == merged[:-1]
-    distinct = np.concatenate([[True], ~same])
-    seen = min(KEPT, int(distinct.sum())) if max(len(one), len(other)) >= KEPT else int(distinct.sum())
-    common = int((same & (np.cumsum(distinct)[1:] <= seen)).sum())
-    return 2 * common / (seen + common)
+    a, b = one >> POSITION_BITS, other >> POSITION_BITS
+    either = np.union1d(a, b)
+    # Beyond the smallest hashes, a full fingerprint can't tell whether its text holds an anchor.
+    if max(len(a), len(b)) >= KEPT:
+        either = either[:KEPT]
+    both, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    seen = np.searchsorted(both, either[-1], "right")
+    place = np.uint64((1 << 32) - 1)
+    order = np.argsort(one[i[:seen]] & place)
+    common = _in_order((other[j[:seen]] & place)[order].tolist())
+    return 2 * common / (len(either) + int(seen))
 
 
 def anchor_rows(docs: DataFrame) -> DataFrame:
@@ -140,7 +162,7 @@ def compare_edits(docs: DataFrame) -> DataFrame:
                 cut = len(texts[i]) // 4
                 edited.append(texts[i][: len(texts[i]) - cut] + texts[i + 1][:cut])
             prints, others = fingerprints(batch.column("text")), fingerprints(pa.array(edited, pa.large_string()))
-            text_of = lambda p: p.astype(">u4").tobytes().hex()
+            text_of = lambda p: p.astype(">u8").tobytes().hex()
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").take(pa.array(own)),

@@ -4,8 +4,8 @@ A template is the word set of a standard statement or of a whole licence; a bloc
 run of words that may be somewhat longer than the template.  A block is reported when it
 contains at least the threshold's share of the template's words.  Template words are
 ordered by their frequency in the whole corpus, rarest first: a block that meets the
-threshold must hold one of the first few (prefix filter), so only texts with those are
-compared.
+threshold must hold one of the first few (prefix filter), so only words that stand within
+a block's length of one of those are compared.
 """
 
 from __future__ import annotations
@@ -102,9 +102,9 @@ class Scanner:
             if not len(near):
                 continue
             at = np.flatnonzero(known[ids])
+            after = np.searchsorted(near, at)
+            at = at[(at - near[after - 1] < width) & (after > 0) | (near[np.minimum(after, len(near) - 1)] - at < width) & (after < len(near))]
             row = np.searchsorted(bounds, at, "right") - 1
-            kept = np.isin(row, np.searchsorted(bounds, near, "right") - 1)
-            at, row = at[kept], row[kept]
             order = np.argsort(ids[at], kind="stable")
             before = np.full(len(at), -1)
             same = ids[at[order[1:]]] == ids[at[order[:-1]]]

@@ -310,7 +310,7 @@ def score_texts(docs: DataFrame, learned: DataFrame) -> DataFrame:
     The model learns from every text of ``learned``.  Words are lower-cased (A-Z); each
     text ends with one more token.  A null text is empty: only that end.  ``base_score``
     is the text's log10 probability by word counts with 0.1 added, ``score`` the model's.
-    Repeated rows count and score each; with nothing learned both scores are null.
+    Repeated rows count and score each; with nothing learned the end is all there is, and both scores are 0.
     Other columns are ignored.
     """
     model = train(learned, new_run_dir(docs.sparkSession, "ngrams"))
@@ -322,7 +322,7 @@ def score_texts(docs: DataFrame, learned: DataFrame) -> DataFrame:
                 n, known, base, own = score(batch.column("text"))
             else:
                 n = np.diff(_tokens(batch.column("text"))[1])
-                known, base, own = np.zeros(len(n), np.int64), [None] * len(n), [None] * len(n)
+                known, base, own = np.zeros(len(n), np.int64), np.zeros(len(n)), np.zeros(len(n))
             total = np.full(len(n), model.tokens if model else 0)
             columns = [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(known), pa.array(total), pa.array(base, pa.float64()), pa.array(own, pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])

@@ -7,11 +7,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fareplane.llm import (
     fingerprints, language, licenses, mixing, near_duplicates, ngram_model, packing, quality_model, quality_rules, tokens,
 )
+from fareplane.llm.words import mix
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -228,6 +230,34 @@ def test_equal_texts_share_fingerprints_and_next_text_follows_ids(docs):
     assert rows[504].near_edited > 0.5 > rows[504].near_next
 
 
+def test_anchors_equal_a_plain_search_of_every_piece(docs):
+    hashed = lambda piece: int(mix(np.frombuffer(piece, "<u8").astype(np.uint64))[0])
+    texts = {r.doc_id: (r.text or "").encode() for r in docs.where("doc_id is not null").collect()}
+    for r in fingerprints.anchor_rows(docs.where("doc_id is not null")).collect():
+        text, want = texts[r.doc_id][:3000], []
+        for i in range(len(text) - 15):
+            inner = [hashed(text[i + k : i + k + 8]) for k in range(9)]
+            if min(inner) in (inner[0], inner[-1]):
+                want.append(i)
+        found = [p for p in r.positions if p <= len(text) - 16]
+        assert found == want if want else len(r.positions) <= 1
+
+
+def test_likeness_follows_common_text_in_the_same_order():
+    rng = random.Random(5)
+    parts = [" ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(300)) for _ in range(6)]
+    text = " ".join(parts[:4])
+    others = [text, "Inserted. " + text, " ".join([*parts[:3], parts[4]]), " ".join([*parts[2:4], *parts[:2]]), parts[5], ""]
+    same, shifted, edited, turned, foreign, empty = (fingerprints.likeness(*fingerprints.fingerprints(pa.array([text, t]))) for t in others)
+    assert same == 1 and shifted > 0.95 and 0.6 < edited < 0.9
+    assert 0.3 < turned < 0.75 and foreign < 0.05 and empty == 0
+
+
+def test_nothing_learned_scores_nothing(docs):
+    rows = ngram_model.score_texts(docs, docs.where("false")).collect()
+    assert len(rows) == docs.count() and {(r.train_tokens, r.base_score, r.score) for r in rows} == {(0, 0.0, 0.0)}
+
+
 def test_no_row_with_a_large_id_is_lost(spark):
     ids = [(1 << 62) + 7 * i + 1 for i in range(200)] + [5 - (1 << 63), (1 << 63) - 1]
     rows = spark.createDataFrame([(i, f"text number {i} of some length") for i in ids], "doc_id long, text string")
