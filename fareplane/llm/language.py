@@ -25,6 +25,8 @@ WIDTHS = (2, 3, 4)
 FILTERS = 8
 #: Labelled documents per language that the network learns from, one window of each.
 LEARNED = 1500
+#: Groups of tasks whose chosen documents are cut down before those of one language meet.
+TASK_GROUPS = 256
 #: Bytes of windows scored at once.
 _SCORED = 512 << 10
 
@@ -112,13 +114,17 @@ def learn(docs: DataFrame, learnable: Column, per_language: int = LEARNED) -> Ne
     """Fit a network to at most ``per_language`` labelled rows of each language, chosen by hash.
 
     Each row gives one window from a place that its hash names.  Without a labelled
-    row there is nothing to learn, and no network.
+    row there is nothing to learn, and no network.  The choice is made by task, by group of tasks
+    and then by language, so no task gets more than a few rows of each other one.
     """
     pick = F.xxhash64(F.lit(5), "doc_id", "text")
     chosen = docs.where(learnable & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     chosen = chosen.select("lang", pick.alias("pick"), F.substring(F.col("text"), (F.pmod(pick, F.greatest(F.length("text") - WINDOW, F.lit(1))) + 1).cast("int"), F.lit(WINDOW)).alias("text"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("pick", "text"))
-    rows = chosen.withColumn("rank", rank).where(F.col("rank") <= per_language).orderBy("lang", "rank").collect()
+    chosen = chosen.withColumn("tasks", F.spark_partition_id() % TASK_GROUPS)
+    for group in (["lang", "tasks"], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy("pick", "text"))
+        chosen = chosen.withColumn("rank", rank).where(F.col("rank") <= per_language)
+    rows = chosen.orderBy("lang", "rank").collect()
     if not rows:
         return None
     windows = np.zeros((len(rows), WINDOW), np.uint8)
