@@ -9,6 +9,7 @@ from fareplane.operators import marts
 from fareplane.operators import model as ops
 from fareplane.operators import series
 from fareplane.plans.series import BUY_WAIT_FEATURES_SQL
+from fareplane.session import new_run_dir
 from fareplane.sources.tables import RAW_FARES, read_table
 
 BUY_WAIT_FEATURE_MATRIX_SQL = f"""
@@ -46,7 +47,9 @@ def buy_wait_logreg_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def buy_wait_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Buy (1) or wait (0) for every feature row, with the fitted model."""
-    rows = _matrix(spark, tables_dir).cache()
+    staged = f"{new_run_dir(spark, 'buy_wait')}/matrix"
+    _matrix(spark, tables_dir).write.parquet(staged)
+    rows = spark.read.parquet(staged)
     model = ops.fit_logreg(rows)
     scored = ops.predict(model, rows).select(*ops.FEATURES, "label", "probability", "prediction")
     return scored

@@ -130,9 +130,4 @@ def read_bronze(spark: SparkSession, root: str, include_jsonl: bool = True) -> D
     return nulls_for_tokens(out, skip=("_source_file",))
 
 
-def read_latest_day(spark: SparkSession, root: str, day: str) -> DataFrame:
-    """Only the files of one ``dt=`` folder."""
-    return read_bronze(spark, f"{root.rstrip('/')}/dt={day}")
-
-
-__all__ = ["read_bronze", "read_latest_day", "csv_headers", "read_jsonl"]
+__all__ = ["read_bronze", "csv_headers", "read_jsonl"]

@@ -17,8 +17,8 @@ def lines(spark, rows):
 
 
 def line(i, **kw):
-    base = {"row_id": i, "src_file": "dt=2026-01-01/fares.csv", "snapshot_date": "2026-01-01", "origin": "JFK",
-            "dest": "LAX", "depart_date": "2026-02-01", "price_usd": "199.99"}
+    base = {"row_id": i, "src_file": "dt=2026-03-09/quotes.csv", "price_usd": "84.5", "origin": "KVO", "dest": "XAR",
+            "snapshot_date": "2026-03-08", "depart_date": "2026-07-21"}
     base.update(kw)
     return base
 
@@ -63,11 +63,11 @@ def test_dates_take_the_written_date(spark):
 
 def test_keep_last_takes_greatest_row_id_and_compares_prices_by_value(spark):
     df = lines(spark, [line(1, gate="a"), line(2, gate="b"), line(3, price_usd="200"),
-                       line(4, price_usd="2e2", gate="later"), line(5, origin=" jfk", gate="last")])
+                       line(4, price_usd="2e2", gate="later"), line(5, origin=" kvo", gate="last")])
     out = {(r.price_usd, r.row_id, r.gate) for r in clean.bronze_to_silver(df).collect()}
-    assert out == {(199.99, 5, "last"), (200.0, 4, "later")}
+    assert out == {(84.5, 5, "last"), (200.0, 4, "later")}
     dedupe = {(r.price_usd, r.row_id, r.copies) for r in clean.keep_last_dedupe(df).collect()}
-    assert dedupe == {(199.99, 5, 3), (200.0, 4, 2)}
+    assert dedupe == {(84.5, 5, 3), (200.0, 4, 2)}
 
 
 def test_rejects_and_silver_partition_the_lines(spark):
