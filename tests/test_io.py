@@ -148,6 +148,19 @@ def test_snapshot_relanding_keeps_last_reply_per_day(spark):
         assert sorted((r.run_date.day, r.body_id, r.pos) for r in landing.read_relanded(spark, part).collect()) == got
 
 
+def test_each_relanding_is_one_spark_job(spark):
+    day, n = dt.date(2026, 1, 1), 12
+    rows = [(i, day, dt.datetime(2026, 1, 1, 5), f'[{{"a": {i}}}]' if i % 3 else "[]") for i in range(n)]
+    bodies = spark.createDataFrame(rows, "body_id bigint, run_date date, fetched_at timestamp, body string")
+    root = tempfile.mkdtemp(prefix="snap-")
+    spark.sparkContext.setJobGroup(root, "relanding")
+    landing.land_in_fetch_order(bodies, root)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(root)
+    spark.sparkContext.setJobGroup("", "")
+    assert [(r.body_id, r.pos, r.record) for r in landing.read_relanded(spark, root).collect()] == [(n - 1, 0, '{"a":11}')]
+    assert len(jobs) <= n + 10
+
+
 def test_malformed_json_line_keeps_its_text(spark):
     root = tempfile.mkdtemp(prefix="landed-")
     write(f"{root}/a.jsonl", '{"origin": "ATL"}\n{"origin": \n')  # the second line is cut off on purpose
