@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from fareplane.session import new_run_dir
 
 
-def stored(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write rows below the run's shared folder and read them back, so that no later step repeats their work."""
-    rows.write.parquet(f"{folder}/{name}")
+def stored(rows: DataFrame, folder: str, name: str, file_rows: int = 0) -> DataFrame:
+    """Write rows below the run's shared folder and read them back, so that no later step repeats their work.
+
+    Writers and readers hold many rows of one file at once; ``file_rows`` bounds them where rows are large.
+    """
+    rows.write.option("maxRecordsPerFile", file_rows).parquet(f"{folder}/{name}")
     return rows.sparkSession.read.parquet(f"{folder}/{name}")
 
 

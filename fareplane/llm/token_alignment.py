@@ -15,8 +15,10 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import accumulate, chain, pairwise
+from functools import lru_cache
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -32,8 +34,8 @@ from fareplane.session import new_run_dir
 
 #: A space and what follows, up to the next space that comes after a non-white character and before another one.
 SPACED_WORDS = re.compile(f" [{WHITE}]*[^ ]*(?:(?<=[{WHITE}]) +[^ ]*)*(?: [{WHITE}]*\\Z)?")
-#: Text that one block gathers, and words that go to a tokenizer as one string.
-BLOCK_BYTES, JOINED_WORDS = 16 << 20, 256
+#: Text that one block gathers, blocks in one file, and words that go to a tokenizer as one string.
+BLOCK_BYTES, FILE_BLOCKS, JOINED_WORDS = 4 << 20, 4, 256
 #: Sentencepiece writes a space as this character, so a text that holds it can't be read back.
 SPACE_MARK = "▁"
 
@@ -80,36 +82,43 @@ class Aligner:
         self.bytes_a = [b"" if i in special else byte_level_bytes(self.a.id_to_token(i)) for i in range(self.a.get_vocab_size())]
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(x[3:5], 16)]) if self.b.is_byte(i) else x.replace(SPACE_MARK, " ").encode() for i, x in enumerate(names)]
-        #: Every id with each mark that can follow it: another id of its side, the other side, the next group.
-        self.written = [f"{i}{mark}" for i in range(max(len(self.bytes_a), len(self.bytes_b))) for mark in ",|;"]
+        #: Every id with each mark that can follow it: another id of its side, the other side, the next group, the next word.
+        self.written = [f"{i}{mark}" for i in range(max(len(self.bytes_a), len(self.bytes_b))) for mark in ",|;\n"]
         self.sizes_a, self.sizes_b = (np.fromiter(map(len, x), np.int64, len(x)) for x in (self.bytes_a, self.bytes_b))
 
     def sides(self, texts: list[str]) -> Iterator[tuple[Side, Side] | None]:
         """For each text (it begins with a space) both sides' tokens; none if their bytes are not the text's."""
-        made_b = self.b.encode([x[1:] for x in texts], return_type="offset_mapping", num_threads=1)
-        for text, a, b in zip(texts, self.a.encode_batch(texts, add_special_tokens=False), made_b, strict=True):
-            raw = text.encode()
-            if b"".join(map(self.bytes_a.__getitem__, a.ids)) != raw or b"".join(map(self.bytes_b.__getitem__, b["ids"])) != raw:
+        made_b = self.b.encode([x[1:] for x in texts], num_threads=1)
+        for text, a, ids_b in zip(texts, self.a.encode_batch_fast(texts, add_special_tokens=False), made_b, strict=True):
+            raw, ids_a = text.encode(), a.ids
+            if b"".join(map(self.bytes_a.__getitem__, ids_a)) != raw or b"".join(map(self.bytes_b.__getitem__, ids_b)) != raw:
                 yield None
                 continue
-            starts = np.flatnonzero((np.frombuffer(raw + b"\0", np.uint8) & 0xC0) != 0x80)
-            yield _side(a.ids, a.offsets, starts, self.sizes_a), _side(b["ids"], b["offsets"], starts[1:], self.sizes_b)
+            yield _side(ids_a, self.sizes_a), _side(ids_b, self.sizes_b)
 
 
-def _side(ids: list[int], spans: list[tuple[int, int]], starts: np.ndarray, sizes: np.ndarray) -> Side:
-    """Byte ends of tokens: from their spans of characters, and by their own bytes where tokens share a character."""
-    ids, spans = np.array(ids, np.int64), np.fromiter(chain.from_iterable(spans), np.int64, 2 * len(spans)).reshape(-1, 2)
-    shared = np.zeros(len(ids), bool)
-    shared[:-1] = (spans[1:, 0] < spans[:-1, 1]) | (spans[1:, 1] == spans[:-1, 1]) | (spans[:-1, 0] == spans[:-1, 1])
-    return Side(ids, np.where(shared, np.cumsum(sizes[ids]), starts[spans[:, 1]]))
+@lru_cache(maxsize=1)
+def shared_aligner(byte_file: str, piece_file: str) -> Aligner:
+    """The tokenizers that all tasks of one worker process share."""
+    return Aligner(byte_file, piece_file)
 
 
-def _by_group(a: Side, b: Side, common: np.ndarray) -> np.ndarray:
-    """Numbers of the written tokens (see Aligner), in groups that end where both sides' tokens do: A's tokens, then B's."""
+def _side(ids: list[int], sizes: np.ndarray) -> Side:
+    """Tokens whose joined bytes are the text's, so that each ends where the sizes add up to."""
+    ids = np.array(ids, np.int64)
+    return Side(ids, np.cumsum(sizes[ids]))
+
+
+def _by_group(a: Side, b: Side, common: np.ndarray, last_b: np.ndarray) -> np.ndarray:
+    """Numbers of the written tokens (see Aligner), in groups that end where both sides' tokens do: A's tokens, then B's.
+
+    ``last_b`` are the places of each word's last B token.
+    """
     upto_a, upto_b = np.searchsorted(a.ends, common, "right"), np.searchsorted(b.ends, common, "right")
-    codes_a, codes_b = 3 * a.ids, 3 * b.ids
+    codes_a, codes_b = 4 * a.ids, 4 * b.ids
     codes_a[upto_a - 1] += 1
     codes_b[upto_b - 1] += 2
+    codes_b[last_b] += 1
     out = np.empty(len(codes_a) + len(codes_b), np.int64)
     out[np.arange(len(codes_a)) + np.concatenate([[0], upto_b])[np.searchsorted(common, a.ends)]] = codes_a
     out[np.arange(len(codes_b)) + upto_a[np.searchsorted(common, b.ends)]] = codes_b
@@ -130,6 +139,7 @@ class Words(NamedTuple):
 def align_words(aligner: Aligner, words: list[str]) -> Words:
     """Align each word by itself; a word that the tokenizers don't give back has no tokens and no groups."""
     n_a, n_b, n_groups, n_links = (np.zeros(len(words), np.int64) for _ in range(4))
+    n_bytes = np.fromiter(map(len, map(str.encode, words)), np.int64, len(words))
     groups, pairs = [None] * len(words), []
     sound = [i for i, word in enumerate(words) if SPACE_MARK not in word]
     # White space at a text's end would join the next word's space, so it is encoded alone.
@@ -143,13 +153,13 @@ def align_words(aligner: Aligner, words: list[str]) -> Words:
                 batches += [[i] for i in own] if len(own) > 1 else []
                 continue
             (ids_a, ends_a), (ids_b, ends_b) = sides
-            cuts = np.fromiter(accumulate(len(words[i].encode()) for i in own), np.int64, len(own))
+            cuts = np.cumsum(n_bytes[own])
             edges = np.union1d(ends_a, ends_b)
             common = np.intersect1d(ends_a, ends_b, assume_unique=True)
-            written = list(map(aligner.written.__getitem__, _by_group(*sides, common).tolist()))
             upto_a, upto_b = np.searchsorted(ends_a, cuts, "right"), np.searchsorted(ends_b, cuts, "right")
-            for i, (start, end) in zip(own, pairwise([0, *(upto_a + upto_b).tolist()]), strict=True):
-                groups[i] = "".join(written[start:end])[:-1]
+            written = "".join(map(aligner.written.__getitem__, _by_group(*sides, common, upto_b - 1).tolist()))
+            for i, made in zip(own, written.splitlines(), strict=True):
+                groups[i] = made
             n_a[own], n_b[own] = np.diff(upto_a, prepend=0), np.diff(upto_b, prepend=0)
             n_groups[own] = np.diff(np.searchsorted(common, cuts, "right"), prepend=0)
             n_links[own] = np.diff(np.searchsorted(edges, cuts, "right"), prepend=0)
@@ -167,7 +177,7 @@ class Block:
     """Documents of one block: their word numbers until all distinct words are aligned at once."""
 
     def __init__(self):
-        self.numbers: dict[str, int] = {}
+        self.numbers: dict[str, int] = defaultdict(count().__next__)
         self.doc_ids: list[int | None] = []
         self.docs: list[np.ndarray] = []
         self.size = 0
@@ -175,8 +185,6 @@ class Block:
     def add(self, doc_ids: list[int | None], texts: list[str | None], n_bytes: int) -> None:
         for text in texts:
             words = SPACED_WORDS.findall(" " + text) if text else []
-            for word in words:
-                self.numbers.setdefault(word, len(self.numbers))
             self.docs.append(np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)))
         self.doc_ids += doc_ids
         self.size += n_bytes
@@ -234,7 +242,7 @@ def align(docs: DataFrame, byte_file: str, piece_file: str, keep: Callable[[str]
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, number, block = Aligner(byte_file, piece_file), TaskContext.get().partitionId() << 32, Block()
+        aligner, number, block = shared_aligner(byte_file, piece_file), TaskContext.get().partitionId() << 32, Block()
         for batch in steps(batches):
             block.add(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), batch.column("text").nbytes)
             if block.size >= block_bytes:
@@ -244,7 +252,7 @@ def align(docs: DataFrame, byte_file: str, piece_file: str, keep: Callable[[str]
             yield block.row(number, aligner, keep)
 
     made = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(blocks, BLOCK_SCHEMA)
-    made = stored(made, new_run_dir(docs.sparkSession, "token-alignment"), "blocks")
+    made = stored(made, new_run_dir(docs.sparkSession, "token-alignment"), "blocks", FILE_BLOCKS)
     pairs = made.select("block", F.posexplode(F.arrays_zip("pair", "n")).alias("at", "own")).select("block", "at", "own.pair", "own.n")
     totals = pairs.groupBy("pair").agg(F.sum("n").alias("total")).where("total > 0").withColumn("b", F.col("pair").bitwiseAND(0xFFFFFFFF))
     highest = totals.groupBy("b").agg(F.max("total").alias("highest"))

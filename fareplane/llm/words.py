@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that one step handles at once; a single longer text is still taken whole.
-STEP_BYTES = 2 << 20
+STEP_BYTES = 512 << 10
 
 _BASE = 0x9E3779B97F4A7C13
 _MIX = np.uint64(0xD6E8FEB86659FD93)

@@ -3,6 +3,7 @@
 import os
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from fareplane.llm import token_alignment
@@ -66,6 +67,19 @@ def test_alignment_equals_whole_texts_compared_pairwise(spark, block_bytes):
     assert got == plain_alignment(made_up_rows(), *files)
 
 
+def test_files_hold_few_blocks_however_much_one_task_reads(spark, tmp_path, monkeypatch):
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], x) for x in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    monkeypatch.setattr(token_alignment, "new_run_dir", lambda *_: str(tmp_path))
+    docs = spark.createDataFrame(made_up_rows(), SCHEMA).repartition(1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    try:
+        assert token_alignment.align(docs, *files, block_bytes=1).count() == len(made_up_rows())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    held = [pq.ParquetFile(x).metadata.num_rows for x in (tmp_path / "blocks").glob("*.parquet")]
+    assert sum(held) > 4 and max(held) <= 4
+
+
 def test_no_rows_give_no_rows(spark):
     files = [os.path.join(os.environ["TOKENIZER_DIR"], x) for x in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     assert token_alignment.align(spark.createDataFrame([], SCHEMA), *files).collect() == []
