@@ -19,11 +19,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareplane.llm.tokens import BARE_PIECES, piece_store
+from fareplane.llm.tokens import WordIds
 from fareplane.llm.words import steps
 
 #: Examples that wait for a place at once, and pieces that leave a task at once.
 POOL, PASSED_ON = 1024, 1024
+#: Bytes of text that are encoded at once: the more, the more often a word is looked up only once.
+STEP_BYTES = 4 << 20
 
 SCHEMA = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long,"
@@ -31,10 +33,6 @@ SCHEMA = (
 )
 
 
-def id_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
-
-
 class Packer:
     """Fills sequences from a pool of examples; pieces collect in ``rows``."""
 
@@ -129,7 +127,7 @@ def pack(
         raise ValueError("every limit must be at least 1")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = piece_store(tokenizer_file, BARE_PIECES, id_bytes)
+        words = WordIds(tokenizer_file)
         end = np.array([end_id], "<u4").tobytes()
         packer = Packer(limits, TaskContext.get().partitionId() << 40)
 
@@ -142,10 +140,10 @@ def pack(
                 arrays = [pa.array(c, pa.binary() if kind == "binary" else pa.int64()) for c, (_, kind) in zip(columns, fields, strict=True)]
                 yield pa.RecordBatch.from_arrays(arrays, names=[name for name, _ in fields])
 
-        for batch in steps(batches):
-            ids = store.lookup(batch.column("text").to_pylist())
-            for doc_id, parts, bears in zip(batch.column("doc_id").to_pylist(), ids, batch.column("loss").to_pylist(), strict=True):
-                packer.add(doc_id, b"".join(parts) + end, bears)
+        for batch in steps(batches, limit=STEP_BYTES):
+            ids = words.texts(batch.column("text"))
+            for doc_id, own, bears in zip(batch.column("doc_id").to_pylist(), ids, batch.column("loss").to_pylist(), strict=True):
+                packer.add(doc_id, own + end, bears)
                 if len(packer.examples) >= POOL:
                     packer.fill(POOL // 2)
             yield from made()

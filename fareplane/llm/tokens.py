@@ -14,7 +14,9 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,23 +26,32 @@ from fareplane.llm.words import steps
 WHITE = "\t-\r \x85\xa0  -     　"
 #: A word with the white space before it, or the white space at the end.
 SPACED_PIECES = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
-#: A word alone, for tokenizers that drop white space.
-BARE_PIECES = re.compile(f"[^{WHITE}]+")
 #: Distinct pieces that one worker keeps; beyond it the store starts anew.
 STORE_PIECES = 1_000_000
+#: Distinct words that one task keeps with their ids, new ones that are encoded at once, and those in one text.
+WORDS, LEARNED, JOINED = 600_000, 3200, 50
+#: A word after each joined word, rare in texts.  Words encoded at once with others of its id are encoded one by one.
+MARK = "\x7f"
+
+
+@lru_cache(maxsize=2)
+def whole_text_tokenizer(tokenizer_file: str):
+    """The tokenizer of the file, without truncation or padding; all tasks of one worker process share it."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
 
 
 class PieceStore(dict):
     """Each distinct piece of text with what ``keep`` makes of its token ids."""
 
     def __init__(self, tokenizer_file: str, pieces: re.Pattern, keep: Callable[[list[int]], object]):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
         super().__init__()
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer = whole_text_tokenizer(tokenizer_file)
         self.pieces, self.keep = pieces, keep
 
     def lookup(self, texts: Iterable[str | None]) -> list[list]:
@@ -55,6 +66,62 @@ class PieceStore(dict):
         return [list(map(self.__getitem__, one)) for one in split]
 
 
+class WordIds:
+    """Token ids of whole texts, for tokenizers that drop white space: those of their words, one after the other.
+
+    Each distinct word is encoded once, until ``WORDS`` are held.
+    """
+
+    def __init__(self, tokenizer_file: str):
+        self.tokenizer = whole_text_tokenizer(tokenizer_file)
+        self.mark = self._encoded([MARK])[0]
+        self._clear()
+
+    def _clear(self) -> None:
+        self.places: dict[str, int] = {}
+        self.ids, self.bounds = np.empty(0, "<u4"), np.zeros(1, np.int64)
+
+    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words, many in one text with a mark after each, which costs less than one by one."""
+        ids, sizes = [self.ids], [np.diff(self.bounds)]
+        for start in range(0, len(words), LEARNED):
+            some = words[start : start + LEARNED]
+            after = f" {MARK} "
+            found = np.concatenate(self._encoded([after.join([*some[i : i + JOINED], ""]) for i in range(0, len(some), JOINED)]))
+            marks = np.flatnonzero(found == self.mark[0]) if len(self.mark) == 1 else self.mark
+            if len(self.mark) == 1 and len(marks) == len(some):
+                ids.append(np.delete(found, marks))
+                sizes.append(np.diff(marks, prepend=-1) - 1)
+            else:
+                alone = self._encoded(some)
+                ids.extend(alone)
+                sizes.append(np.array([len(x) for x in alone]))
+        self.places.update(zip(words, range(len(self.places), len(self.places) + len(words)), strict=True))
+        self.ids, self.bounds = np.concatenate(ids), np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+
+    def texts(self, column: pa.Array) -> list[bytes]:
+        """The ids of each text, as little-endian 32-bit numbers; a null text has none."""
+        split = pc.ascii_split_whitespace(column.fill_null(""))
+        words = split.flatten().dictionary_encode()
+        names = words.dictionary.to_pylist()
+        place = np.array([self.places.get(name, -1) for name in names], np.int64)
+        new = np.flatnonzero(place < 0)
+        if len(self.places) + len(new) > WORDS:
+            self._clear()
+            new = np.arange(len(names))
+        place[new] = len(self.places) + np.arange(len(new))
+        if len(new):
+            self._learn([names[i] for i in new.tolist()])
+        known = pa.Array.from_buffers(pa.large_binary(), len(self.places), [None, pa.py_buffer(4 * self.bounds), pa.py_buffer(self.ids)])
+        _, ends, ids = known.take(pa.array(place).take(words.indices)).buffers()
+        ends = np.frombuffer(ends, np.int64)
+        cuts = ends[np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])].tolist()
+        return [ids[a:b].to_pybytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+
+
 @lru_cache(maxsize=2)
 def piece_store(tokenizer_file: str, pieces: re.Pattern, keep: Callable[[list[int]], object]) -> PieceStore:
     """The store that all tasks of one worker process share."""

@@ -85,6 +85,17 @@ def test_packed_pieces_hold_the_token_ids_of_their_texts(docs):
     assert found == {r.doc_id: [*whole.encode(r.text or "", add_special_tokens=False).ids, 2] for r in unique.collect()}
 
 
+def test_joined_words_have_the_ids_of_whole_texts(monkeypatch):
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole, known = Tokenizer.from_file(file), tokens.WordIds(file)
+    monkeypatch.setattr(tokens, "WORDS", 12)
+    for texts in (["", None], ["a 0 b", " don't\u00a0I'LL  10 "], ["a\x7f \x7f b", "<|endoftext|> e\u0301 \u0301", "a b"], ["c d e f g h i", "b a"]):
+        want = [whole.encode(text or "", add_special_tokens=False).ids for text in texts]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in known.texts(pa.array(texts, pa.string()))] == want
+
+
 def test_near_duplicates_equal_brute_force(docs):
     sets = {}
     for doc_id, text, *_ in made_up_rows():
