@@ -28,7 +28,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareplane.llm.components import components, stored
@@ -42,6 +42,8 @@ HELD, MERGED = 2_000_000, 8_000_000
 SLOTS = 1024
 #: Times that each bucket is compared with one of its classes, before all that are still apart are.
 TURNS = 3
+#: Largest buckets that each class names, so that pairs with many in common meet once.
+NAMED = 4
 #: Ids (8 bytes each) that may be sent to every executor; more are joined by a shuffle.
 SENT_IDS = 4_000_000
 #: Classes, and shingles, of one component that stand in a block on average at most.
@@ -183,7 +185,7 @@ def _signed(parts: int, counters: np.ndarray):
 def _meetings(table: pa.Table) -> pa.Table:
     """Classes that share a signature: the bucket and each class in it.
 
-    Buckets with the very same classes are reported once.
+    A bucket is numbered by its classes, so buckets with the very same ones are one.
     """
     signs, groups = [], []
     for r in table.to_pylist():
@@ -201,7 +203,7 @@ def _meetings(table: pa.Table) -> pa.Table:
     shared = np.flatnonzero(size > 1)
     shared = shared[np.unique(content[shared], return_index=True)[1]]
     at = np.repeat(first[shared], size[shared]) + np.arange(size[shared].sum()) - np.repeat(np.cumsum(size[shared]) - size[shared], size[shared])
-    return pa.table({"bucket": sign[at].view(np.int64), "class": group[at]})
+    return pa.table({"bucket": np.repeat(content[shared], size[shared]).view(np.int64), "class": group[at]})
 
 
 def _differ(a: str, b: str) -> Column:
@@ -243,6 +245,23 @@ def _closest(apart: DataFrame, known: DataFrame, turn: int) -> DataFrame:
     return near.groupBy("other").agg(F.min_by("one", "apart").alias("one")).select("one", "other")
 
 
+def _meeting_pairs(apart: DataFrame, known: DataFrame) -> DataFrame:
+    """Pairs of classes (one, other) that share a bucket, are in different components and may link.
+
+    Two classes may share many buckets.  Each names its largest ones; a pair that has
+    some of these in common meets in one of them only.
+    """
+    sizes = apart.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size")).where("low != high").select("bucket", "size")
+    left = apart.join(sizes, "bucket")
+    place = F.row_number().over(Window.partitionBy("class").orderBy(F.desc("size"), "bucket"))
+    named = left.withColumn("place", place).where(F.col("place") <= NAMED).groupBy("class").agg(F.collect_list("bucket").alias("named"))
+    left = left.select("bucket", "class", "root").join(known.select("class", "n", "parity").join(named, "class"), "class")
+    x, y = left.alias("x"), left.alias("y")
+    apart_still = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.class") < F.col("y.class")) & (F.col("x.root") != F.col("y.root"))
+    here = F.coalesce(F.array_min(F.array_intersect("x.named", "y.named")), F.col("x.bucket")) == F.col("x.bucket")
+    return x.join(y, apart_still & _may_link("x", "y") & here).select(F.col("x.class").alias("one"), F.col("y.class").alias("other"))
+
+
 def _shingles(docs: DataFrame, classes: DataFrame, folder: str, name: str) -> DataFrame:
     """Class and shingles of the rows that hold a first_id of ``classes``: each class once a task, and perhaps others."""
     ids = stored(classes.select(F.col("first_id").alias("wanted_id")).distinct(), folder, f"{name}-ids")
@@ -381,7 +400,7 @@ def _grouped(docs: DataFrame, count_links: bool) -> DataFrame:
 
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(counters.sum(dtype=np.int64)) // MERGED)
     signed = docs.mapInArrow(_signed(parts, counters), "part long, n long, m long, signs binary, at binary, classes binary")
-    meetings = stored(signed.groupBy("part").applyInArrow(_meetings, "bucket long, class long"), folder, "meetings")
+    meetings = stored(signed.groupBy("part").applyInArrow(_meetings, "bucket long, class long").distinct(), folder, "meetings")
 
     known = classes.select("class", "n", "parity", "wide")
     apart = meetings.withColumn("root", F.col("class"))
@@ -394,11 +413,7 @@ def _grouped(docs: DataFrame, count_links: bool) -> DataFrame:
         links = roots.select("node", "root")
         apart = meetings.join(roots, F.col("class") == F.col("node"), "left").select("bucket", "class", F.coalesce("root", "class").alias("root"))
         apart = stored(apart, folder, f"apart-{turn}")
-    open_ = apart.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("bucket")
-    left = apart.join(open_, "bucket", "left_semi").join(known.select("class", "n", "parity"), "class")
-    pairs = left.alias("x").join(left.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.class") < F.col("y.class")) & (F.col("x.root") != F.col("y.root")) & _may_link("x", "y"))
-    pairs = _still_may(pairs.select(F.col("x.class").alias("one"), F.col("y.class").alias("other")).distinct(), known)
-    more = _verified(pairs, docs, classes, folder, "rest")
+    more = _verified(_still_may(_meeting_pairs(apart, known).distinct(), known), docs, classes, folder, "rest")
 
     roots = components(links.union(more))
     member = classes.join(roots, F.col("class") == F.col("node"), "left").select("class", "first_id", "n", "rows", F.coalesce("root", "class").alias("root"))

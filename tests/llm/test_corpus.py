@@ -130,6 +130,20 @@ def test_every_link_between_near_copies_is_counted(spark, monkeypatch):
     assert len(set(want.values())) > 4
 
 
+def test_classes_that_share_many_signatures_meet_once(spark):
+    def buckets(signs):
+        """What two classes make of common signatures."""
+        blobs = (np.diff(np.repeat(np.array(signs, np.uint64), 2), prepend=np.uint64(0)), np.tile(np.arange(2, dtype=np.uint32), len(signs)), np.array([5, 9]))
+        row = {"part": 0, "n": 2 * len(signs), "m": 2} | {name: pa.compress(x.tobytes(), "zstd", asbytes=True) for name, x in zip(("signs", "at", "classes"), blobs, strict=True)}
+        return near_duplicates._meetings(pa.Table.from_pylist([row])).to_pylist()
+
+    assert buckets([3, 8]) == buckets([11])
+    apart = spark.createDataFrame([(bucket, c, c) for bucket in range(20) for c in (1, 2, 3)] + [(30, 3, 3), (30, 4, 4)], "bucket long, class long, root long")
+    known = spark.createDataFrame([(c, 10, [0] * 16, None) for c in (1, 2, 3, 4)], "class long, n long, parity array<long>, wide array<long>")
+    met = near_duplicates._meeting_pairs(apart, known)
+    assert sorted(map(tuple, met.collect())) == [(1, 2), (1, 3), (2, 3), (3, 4)]
+
+
 def test_texts_that_share_an_id_stay_or_go_on_their_own(spark):
     a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
     rows = [(1, a), (2, a + " more"), (2, b), (3, c), (3, c), (3, c + " more"), (4, b + " more"), (5, None), (5, "")]
