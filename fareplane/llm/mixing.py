@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,11 +43,13 @@ def source_targets(sizes: DataFrame, folder: str, weights: tuple[float, ...] = (
     numbered = stored(in_order.withColumns({"part": F.spark_partition_id(), "id": F.monotonically_increasing_id()}), folder, "sources")
     before, starts = 0, []
     for r in numbered.groupBy("part").agg(F.min("id").alias("first"), F.count("*").alias("n")).orderBy("part").collect():
-        starts.append((r.part, before - r.first))
+        starts.append({"part": r.part, "shift": before - r.first})
         before += r.n
     place = F.col("id") + F.col("shift")
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (place % len(weights) + 1).cast("int"))
-    weighted = numbered.join(sizes.sparkSession.createDataFrame(starts, "part int, shift long"), "part").select(
+    # An Arrow table reaches the JVM as it is; from a list of rows Spark would start Python workers, which then stay.
+    shifts = sizes.sparkSession.createDataFrame(pa.Table.from_pylist(starts, pa.schema([("part", pa.int32()), ("shift", pa.int64())])))
+    weighted = numbered.join(shifts, "part").select(
         "source", "source_size", weight.alias("weight"), (F.col("source_size") * max_repeats).cast("double").alias("most")
     )
     # Raise the share of one unit of weight until no further source is full.

@@ -290,6 +290,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, folder: str
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 good.append(100 * both >= 75 * (len(a) + len(b) - both))
             yield batch.select(["one", "other"]).filter(pa.array(good, pa.bool_()))
+            a = b = batch = None
+            pa.default_memory_pool().release_unused()  # the sets of a batch may take much of a worker's memory
 
     sets = stored(_shingles(docs, classes.join(wanted, "class", "left_semi"), folder, name), folder, f"{name}-sets")
     joined = pairs.join(sets.toDF("one", "a"), "one").join(sets.toDF("other", "b"), "other")
@@ -404,7 +406,7 @@ def _grouped(docs: DataFrame, count_links: bool) -> DataFrame:
 
     known = classes.select("class", "n", "parity", "wide")
     apart = meetings.withColumn("root", F.col("class"))
-    links = spark.createDataFrame([], "one long, other long")
+    links = spark.range(0).select(F.col("id").alias("one"), F.col("id").alias("other"))
     for turn in range(TURNS):
         found = _verified(_closest(apart, known, turn), docs, classes, folder, f"turn-{turn}")
         if found.isEmpty():

@@ -147,6 +147,7 @@ def pack(
                 if len(packer.examples) >= POOL:
                     packer.fill(POOL // 2)
             yield from made()
+            pa.default_memory_pool().release_unused()  # what a step leaves unused is more than all held words take
         packer.fill(0)
         yield from made()
 

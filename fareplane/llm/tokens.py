@@ -69,7 +69,8 @@ class PieceStore(dict):
 class WordIds:
     """Token ids of whole texts, for tokenizers that drop white space: those of their words, one after the other.
 
-    Each distinct word is encoded once, until ``WORDS`` are held.
+    Each distinct word is encoded once, until ``WORDS`` are held.  They are held in one Arrow
+    array, which takes a small part of the memory of as many Python strings.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -78,7 +79,7 @@ class WordIds:
         self._clear()
 
     def _clear(self) -> None:
-        self.places: dict[str, int] = {}
+        self.words = pa.array([], pa.large_string())
         self.ids, self.bounds = np.empty(0, "<u4"), np.zeros(1, np.int64)
 
     def _encoded(self, texts: list[str]) -> list[np.ndarray]:
@@ -99,24 +100,24 @@ class WordIds:
                 alone = self._encoded(some)
                 ids.extend(alone)
                 sizes.append(np.array([len(x) for x in alone]))
-        self.places.update(zip(words, range(len(self.places), len(self.places) + len(words)), strict=True))
         self.ids, self.bounds = np.concatenate(ids), np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
 
     def texts(self, column: pa.Array) -> list[bytes]:
         """The ids of each text, as little-endian 32-bit numbers; a null text has none."""
         split = pc.ascii_split_whitespace(column.fill_null(""))
         words = split.flatten().dictionary_encode()
-        names = words.dictionary.to_pylist()
-        place = np.array([self.places.get(name, -1) for name in names], np.int64)
-        new = np.flatnonzero(place < 0)
-        if len(self.places) + len(new) > WORDS:
+        names = words.dictionary.cast(pa.large_string())
+        place = pc.index_in(names, value_set=self.words)
+        if len(self.words) + place.null_count > WORDS:
             self._clear()
-            new = np.arange(len(names))
-        place[new] = len(self.places) + np.arange(len(new))
-        if len(new):
-            self._learn([names[i] for i in new.tolist()])
-        known = pa.Array.from_buffers(pa.large_binary(), len(self.places), [None, pa.py_buffer(4 * self.bounds), pa.py_buffer(self.ids)])
-        _, ends, ids = known.take(pa.array(place).take(words.indices)).buffers()
+            place = pa.nulls(len(names), pa.int32())
+        if place.null_count:
+            new = names.filter(place.is_null())
+            self._learn(new.to_pylist())
+            self.words = pa.concat_arrays([self.words, new])
+            place = pc.index_in(names, value_set=self.words)
+        known = pa.Array.from_buffers(pa.large_binary(), len(self.words), [None, pa.py_buffer(4 * self.bounds), pa.py_buffer(self.ids)])
+        _, ends, ids = known.take(place.take(words.indices)).buffers()
         ends = np.frombuffer(ends, np.int64)
         cuts = ends[np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])].tolist()
         return [ids[a:b].to_pybytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]

@@ -63,8 +63,10 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def steps(batches: Iterable[pa.RecordBatch], text: str = "text", limit: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``limit`` bytes of text, one row at least.
 
-    After the last one, Arrow's unused memory goes back to the system: the worker may idle while others need it.
+    Before the first and after the last one, Arrow's unused memory goes back to the system: earlier tasks may
+    have left some, and the worker may idle while others need it.
     """
+    pa.default_memory_pool().release_unused()
     for batch in batches:
         if not batch.num_rows:
             continue

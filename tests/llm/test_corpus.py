@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -96,6 +97,18 @@ def test_joined_words_have_the_ids_of_whole_texts(monkeypatch):
         assert [np.frombuffer(ids, "<u4").tolist() for ids in known.texts(pa.array(texts, pa.string()))] == want
 
 
+def test_held_words_take_little_memory():
+    file, n = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 20_000
+    known, text = tokens.WordIds(file), pa.array([" ".join(f"w{i}" for i in range(n))])
+    tracemalloc.start()
+    unused = pa.total_allocated_bytes()
+    known.texts(text)
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - unused
+    tracemalloc.stop()
+    assert len(known.bounds) == n + 1
+    assert held < 80 * n
+
+
 def test_near_duplicates_equal_brute_force(docs):
     sets = {}
     for doc_id, text, *_ in made_up_rows():
@@ -166,6 +179,11 @@ def test_targets_share_what_a_small_source_cannot_take(spark, tmp_path):
     assert {r.source: r.target for r in targets.collect()} == {"a": 30.0, "b": 60.0, None: 30.0}
 
 
+def test_targets_are_shared_out_without_python_workers(spark, tmp_path):
+    sizes = spark.createDataFrame([("a", 10), (None, 10)], "source string, source_size long")
+    assert "ExistingRDD" not in mixing.source_targets(sizes, str(tmp_path))._jdf.queryExecution().toString()
+
+
 def plain_mix(rows, weights=(1, 2, 3), most=3):
     """Words taken per row of (doc_id, source, size, hash), by sorting each source."""
     sizes, own = Counter(), {}
